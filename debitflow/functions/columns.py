@@ -20,8 +20,9 @@ NOT_ISSUED = "не выдана"
 HIGH_VALUE_THRESHOLD = 300
 
 # A plain decimal number: optional sign, digits with an optional point, no
-# exponent, no thousands separator, no decimal comma.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# exponent, no thousands separator, no decimal comma. Patterns end in \z (the
+# very end of the text), since $ would also accept a trailing line break.
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 AMOUNT_TYPE = T.DecimalType(18, 2)
 TOTAL_TYPE = T.DecimalType(28, 2)
@@ -64,12 +65,12 @@ def issued_flag(status: str | Column) -> Column:
 
 def is_card_number(card_num: str | Column) -> Column:
     """Exactly sixteen ASCII digits."""
-    return col(card_num).rlike(r"^[0-9]{16}$")
+    return col(card_num).rlike(r"^[0-9]{16}\z")
 
 
 def is_md5_hex(value: str | Column) -> Column:
     """Exactly 32 lower-case hexadecimal characters."""
-    return col(value).rlike(r"^[0-9a-f]{32}$")
+    return col(value).rlike(r"^[0-9a-f]{32}\z")
 
 
 def midnight(day: str | Column) -> Column:

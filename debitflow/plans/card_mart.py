@@ -167,3 +167,76 @@ def mart_card_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_cards"),
         F.count_if(F.col("n") > 1).alias("multi_row_cards"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names) stating the mart's definition directly: first transactions by a
+# minimum and a join back, then the distinct grain. `{where}` selects the
+# extract rows; `{level}` is the high-value rule.
+AMOUNT_SQL = (
+    "CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') "
+    "THEN TRY_CAST(trim({c}) AS DECIMAL(18,2)) END"
+)
+EXACT_LEVEL_SQL = "coalesce(amount_value > 300, false)"
+LEGACY_LEVEL_SQL = (
+    "coalesce(regexp_matches(trim(amount_text), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') "
+    "AND trunc(TRY_CAST(trim(amount_text) AS DECIMAL(38,10))) > 300, false)"
+)
+MART_GRAIN_SQL = """
+WITH o AS (SELECT * FROM card_orders WHERE {where}),
+s AS (SELECT * FROM card_statuses WHERE {where}),
+t AS (SELECT * FROM card_transactions
+      WHERE {where} AND card_num IS NOT NULL AND transaction_datetime IS NOT NULL),
+m AS (SELECT load_date, card_num, min(transaction_datetime) AS ft FROM t GROUP BY load_date, card_num),
+firsts AS (
+  SELECT t.load_date, t.card_num,
+         max(""" + AMOUNT_SQL.format(c="t.amount") + """) AS amount_value,
+         max(t.amount) AS amount_text
+  FROM t JOIN m ON t.load_date = m.load_date AND t.card_num = m.card_num
+               AND t.transaction_datetime = m.ft
+  GROUP BY t.load_date, t.card_num)
+SELECT DISTINCT f.load_date, f.card_num, s.status, o.card_order_dt, o.url, o.cookie,
+       f.amount_value, f.amount_text
+FROM firsts f
+JOIN s ON s.load_date = f.load_date AND s.card_num = f.card_num
+JOIN o ON o.load_date = s.load_date AND o.card_num_md5 = s.card_num_md5
+"""
+MART_SQL = (
+    "SELECT card_order_dt, card_num, cookie, url, {level} AS transaction_level, "
+    "coalesce(status = 'выдана', false) AS status_flag, load_date FROM ("
+    + MART_GRAIN_SQL
+    + ") g"
+)
+DAILY_WHERE_SQL = "file_date = DATE '2024-07-15' AND load_date = DATE '2024-07-15'"
+RANGE_WHERE_SQL = "load_date BETWEEN DATE '2024-07-01' AND DATE '2024-07-30'"
+
+CARD_MART_DAILY_SQL = MART_SQL.format(where=DAILY_WHERE_SQL, level=EXACT_LEVEL_SQL)
+CARD_MART_BACKFILL_SQL = MART_SQL.format(where=RANGE_WHERE_SQL, level=EXACT_LEVEL_SQL)
+CARD_MART_LEGACY_SQL = MART_SQL.format(where=RANGE_WHERE_SQL, level=LEGACY_LEVEL_SQL)
+
+JOIN_AUDIT_SQL = ("""
+WITH o AS (SELECT * FROM card_orders WHERE {where}),
+s AS (SELECT * FROM card_statuses WHERE {where}),
+t AS (SELECT *, """ + AMOUNT_SQL.format(c="amount") + """ AS amount_value FROM card_transactions
+      WHERE {where} AND card_num IS NOT NULL AND transaction_datetime IS NOT NULL),
+m AS (SELECT load_date, card_num, min(transaction_datetime) AS ft FROM t GROUP BY load_date, card_num),
+first_rows AS (SELECT t.* FROM t JOIN m ON t.load_date = m.load_date AND t.card_num = m.card_num
+                                       AND t.transaction_datetime = m.ft),
+act AS (SELECT f.load_date, f.card_num, s.card_num_md5, f.amount_value
+        FROM first_rows f JOIN s ON s.load_date = f.load_date AND s.card_num = f.card_num),
+j AS (SELECT act.card_num, act.amount_value FROM act
+      RIGHT JOIN o ON o.load_date = act.load_date AND o.card_num_md5 = act.card_num_md5)
+SELECT count(*) AS total_rows,
+       count(DISTINCT card_num) + max(CASE WHEN card_num IS NULL THEN 1 ELSE 0 END) AS distinct_cards,
+       count(card_num) AS matched_rows,
+       count(*) FILTER (WHERE amount_value IS NULL) AS no_amount_rows
+FROM j
+""").format(where=DAILY_WHERE_SQL)
+
+MART_CARD_MULTIPLICITY_SQL = """
+SELECT load_date, sum(n) AS mart_rows, count(*) AS distinct_cards,
+       count(*) FILTER (WHERE n > 1) AS multi_row_cards
+FROM (SELECT load_date, card_num, count(*) AS n FROM (""" + CARD_MART_BACKFILL_SQL + """) b
+      GROUP BY load_date, card_num) c
+GROUP BY load_date
+"""

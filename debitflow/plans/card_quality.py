@@ -28,7 +28,19 @@ from debitflow.functions.columns import (
 )
 from debitflow.operators import mart as M
 from debitflow.operators.graph import bipartite_components
-from debitflow.plans.card_mart import END, START, backfill_rows, history_extracts
+from debitflow.plans.card_mart import (
+    AMOUNT_SQL,
+    CARD_MART_BACKFILL_SQL,
+    EXACT_LEVEL_SQL,
+    LEGACY_LEVEL_SQL,
+    MART_GRAIN_SQL,
+    MART_SQL,
+    RANGE_WHERE_SQL,
+    END,
+    START,
+    backfill_rows,
+    history_extracts,
+)
 from debitflow.sinks.checked import write_checked
 from debitflow.sources.tables import read_table
 
@@ -469,3 +481,230 @@ def applicant_links(spark: SparkSession, data_dir: str) -> DataFrame:
             "component_cookies",
         )
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names) for the jobs above, stated directly from their definitions.
+_AMOUNT = AMOUNT_SQL.format(c="amount")
+_KNOWN_TRX = (
+    "SELECT * FROM card_transactions WHERE card_num IS NOT NULL "
+    "AND transaction_datetime IS NOT NULL AND load_date IS NOT NULL"
+)
+_FIRST_COUNTS = f"""
+WITH t AS ({_KNOWN_TRX}),
+m AS (SELECT load_date, card_num, min(transaction_datetime) AS ft FROM t GROUP BY load_date, card_num)
+SELECT t.load_date, t.card_num, m.ft AS first_datetime, count(*) AS total_rows
+FROM t JOIN m ON t.load_date = m.load_date AND t.card_num = m.card_num AND t.transaction_datetime = m.ft
+GROUP BY t.load_date, t.card_num, m.ft
+"""
+
+CARD_DAILY_ACTIVITY_SQL = f"""
+SELECT load_date, card_num, count(*) AS transactions, count(a) AS valued_transactions,
+       CAST(sum(a) AS DECIMAL(28,2)) AS amount_total,
+       min(transaction_datetime) AS first_datetime, max(transaction_datetime) AS last_datetime
+FROM (SELECT *, {_AMOUNT} AS a FROM card_transactions
+      WHERE card_num IS NOT NULL AND load_date IS NOT NULL) t
+GROUP BY load_date, card_num
+"""
+
+FIRST_TRANSACTION_TIES_SQL = f"SELECT * FROM ({_FIRST_COUNTS}) c WHERE total_rows > 1"
+
+TOP_TIED_CARDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_rows DESC, load_date, card_num) AS INTEGER) AS rank,
+       load_date, card_num, total_rows
+FROM ({_FIRST_COUNTS}) c
+QUALIFY rank <= 20
+"""
+
+CARD_HISTORY_LOOKUP_SQL = "SELECT * FROM card_transactions WHERE card_num = '9997120042000176'"
+
+ATTACH_FIRST_TIME_SQL = f"""
+WITH t AS ({_KNOWN_TRX}),
+m AS (SELECT load_date, card_num, min(transaction_datetime) AS ft FROM t GROUP BY load_date, card_num)
+SELECT t.card_num, t.amount, t.transaction_datetime, t.load_date, t.file_date,
+       m.ft AS first_datetime, t.transaction_datetime = m.ft AS is_first
+FROM t JOIN m ON t.load_date = m.load_date AND t.card_num = m.card_num
+"""
+
+VALIDATE_CARD_TRANSACTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN card_num IS NULL THEN 'null_card_num'
+    WHEN NOT regexp_matches(card_num, '^[0-9]{{16}}$') THEN 'bad_card_num'
+    WHEN load_date IS NULL THEN 'null_load_date'
+    WHEN transaction_datetime IS NULL THEN 'null_time'
+    WHEN {_AMOUNT} IS NULL THEN 'bad_amount'
+    WHEN transaction_datetime > CAST(load_date AS TIMESTAMP) THEN 'after_load_date'
+  END AS reason FROM card_transactions) v
+WHERE reason IS NOT NULL
+"""
+
+VALIDATE_CARD_STATUSES_SQL = """
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN card_num IS NULL THEN 'null_card_num'
+    WHEN NOT regexp_matches(card_num, '^[0-9]{16}$') THEN 'bad_card_num'
+    WHEN card_num_md5 IS NULL OR card_num_md5 <> md5(card_num) THEN 'hash_mismatch'
+    WHEN status IS NULL OR status NOT IN ('выдана', 'не выдана') THEN 'bad_status'
+    WHEN load_date IS NULL THEN 'null_load_date'
+  END AS reason FROM card_statuses) v
+WHERE reason IS NOT NULL
+"""
+
+VALIDATE_CARD_ORDERS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN card_num_md5 IS NULL OR NOT regexp_matches(card_num_md5, '^[0-9a-f]{32}$') THEN 'bad_hash'
+    WHEN load_date IS NULL THEN 'null_load_date'
+    WHEN card_order_dt IS NULL THEN 'null_order_time'
+    WHEN card_order_dt > CAST(load_date AS TIMESTAMP) THEN 'order_after_load'
+  END AS reason FROM card_orders) v
+WHERE reason IS NOT NULL
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT extract, load_date, file_date, CAST(date_diff('day', load_date, file_date) AS INTEGER) AS lag_days,
+       count(*) AS late_rows
+FROM (SELECT 'card_orders' AS extract, load_date, file_date FROM card_orders
+      UNION ALL SELECT 'card_statuses', load_date, file_date FROM card_statuses
+      UNION ALL SELECT 'card_transactions', load_date, file_date FROM card_transactions) x
+WHERE load_date IS NOT NULL AND file_date <> load_date
+GROUP BY extract, load_date, file_date
+"""
+
+ISSUANCE_CONFLICTS_SQL = """
+SELECT load_date, card_num,
+       count(*) FILTER (WHERE status = 'выдана') AS issued_rows,
+       count(*) FILTER (WHERE status = 'не выдана') AS not_issued_rows
+FROM card_statuses WHERE card_num IS NOT NULL AND load_date IS NOT NULL
+GROUP BY load_date, card_num
+HAVING issued_rows > 0 AND not_issued_rows > 0
+"""
+
+ORPHAN_TRANSACTIONS_SQL = """
+SELECT t.load_date, count(*) AS orphan_rows, count(DISTINCT t.card_num) AS orphan_cards
+FROM card_transactions t
+WHERE t.card_num IS NOT NULL AND t.load_date IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM card_statuses s WHERE s.card_num = t.card_num AND s.load_date = t.load_date)
+GROUP BY t.load_date
+"""
+
+APPLICATIONS_WITHOUT_ACTIVITY_SQL = """
+WITH apps AS (SELECT DISTINCT * FROM card_orders WHERE load_date IS NOT NULL),
+bridge AS (SELECT DISTINCT load_date, card_num_md5, card_num FROM card_statuses
+           WHERE card_num IS NOT NULL AND card_num_md5 IS NOT NULL AND load_date IS NOT NULL),
+tc AS (SELECT DISTINCT load_date, card_num FROM card_transactions
+       WHERE card_num IS NOT NULL AND transaction_datetime IS NOT NULL AND load_date IS NOT NULL),
+bridged AS (SELECT DISTINCT load_date, card_num_md5 FROM bridge),
+active AS (SELECT DISTINCT b.load_date, b.card_num_md5 FROM bridge b
+           JOIN tc ON tc.load_date = b.load_date AND tc.card_num = b.card_num)
+SELECT a.load_date, count(*) AS applications,
+       count(*) FILTER (WHERE br.card_num_md5 IS NULL) AS no_bridge,
+       count(*) FILTER (WHERE br.card_num_md5 IS NOT NULL AND ac.card_num_md5 IS NULL) AS no_transactions
+FROM apps a
+LEFT JOIN bridged br ON br.load_date = a.load_date AND br.card_num_md5 = a.card_num_md5
+LEFT JOIN active ac ON ac.load_date = a.load_date AND ac.card_num_md5 = a.card_num_md5
+GROUP BY a.load_date
+"""
+
+AMOUNT_MODE_DIFF_SQL = (
+    "SELECT load_date, card_num, card_order_dt, url, cookie, "
+    "coalesce(status = 'выдана', false) AS status_flag, "
+    + EXACT_LEVEL_SQL + " AS exact_level, " + LEGACY_LEVEL_SQL + " AS legacy_level FROM ("
+    + MART_GRAIN_SQL.format(where=RANGE_WHERE_SQL)
+    + ") g WHERE " + EXACT_LEVEL_SQL + " <> " + LEGACY_LEVEL_SQL
+)
+
+CARD_FUNNEL_DAILY_SQL = f"""
+WITH o AS (SELECT * FROM card_orders WHERE {RANGE_WHERE_SQL}),
+s AS (SELECT * FROM card_statuses WHERE {RANGE_WHERE_SQL}),
+t AS (SELECT * FROM card_transactions WHERE {RANGE_WHERE_SQL}),
+dates AS (SELECT load_date FROM o UNION SELECT load_date FROM s UNION SELECT load_date FROM t),
+a AS (SELECT load_date, count(DISTINCT card_num_md5) AS v FROM o GROUP BY load_date),
+sc AS (SELECT load_date, count(DISTINCT card_num) AS v,
+              count(DISTINCT CASE WHEN status = 'выдана' THEN card_num END) AS i FROM s GROUP BY load_date),
+tc AS (SELECT load_date, count(DISTINCT card_num) AS v FROM t GROUP BY load_date),
+mr AS (SELECT load_date, count(*) AS v, count(*) FILTER (WHERE transaction_level) AS h
+       FROM ({CARD_MART_BACKFILL_SQL}) b GROUP BY load_date)
+SELECT d.load_date, coalesce(a.v, 0) AS applicants, coalesce(sc.v, 0) AS status_cards,
+       coalesce(sc.i, 0) AS issued_cards, coalesce(tc.v, 0) AS transacting_cards,
+       coalesce(mr.v, 0) AS mart_rows, coalesce(mr.h, 0) AS high_value_rows
+FROM dates d LEFT JOIN a USING (load_date) LEFT JOIN sc USING (load_date)
+LEFT JOIN tc USING (load_date) LEFT JOIN mr USING (load_date)
+"""
+
+PSEUDONYMIZE_STATUSES_SQL = """
+SELECT status, datetime,
+       CASE WHEN card_num IS NOT NULL THEN md5(card_num) ELSE card_num_md5 END AS card_num_md5,
+       load_date, file_date
+FROM card_statuses
+"""
+
+DOMINANT_CARDS_DAILY_SQL = """
+WITH c AS (SELECT load_date, card_num, count(*) AS n FROM card_transactions
+           WHERE load_date IS NOT NULL GROUP BY load_date, card_num),
+tot AS (SELECT load_date, sum(n) AS total_rows FROM c GROUP BY load_date),
+top AS (SELECT load_date, card_num AS top_card, n AS top_rows FROM c WHERE card_num IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY load_date ORDER BY n DESC, card_num) = 1)
+SELECT tot.load_date, top.top_card, top.top_rows, CAST(tot.total_rows AS BIGINT) AS total_rows,
+       top.top_rows / tot.total_rows AS top_share
+FROM tot LEFT JOIN top USING (load_date)
+"""
+
+REPEAT_APPLICATIONS_SQL = """
+SELECT load_date, card_num_md5, count(*) AS applications, count(DISTINCT cookie) AS cookies,
+       count(DISTINCT url) AS urls
+FROM (SELECT DISTINCT load_date, card_num_md5, card_order_dt, url, cookie FROM card_orders
+      WHERE card_num_md5 IS NOT NULL AND load_date IS NOT NULL) d
+GROUP BY load_date, card_num_md5
+HAVING count(*) > 1
+"""
+
+MART_SQL_DAILY_ALL = MART_SQL.format(
+    where=RANGE_WHERE_SQL + " AND file_date = load_date", level=EXACT_LEVEL_SQL
+)
+_MART7 = "card_order_dt, card_num, cookie, url, transaction_level, status_flag, load_date"
+_SAME7 = " AND ".join(
+    f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _MART7.split(", ")
+)
+
+LATE_FILE_IMPACT_SQL = f"""
+WITH d AS (SELECT {_MART7}, count(*) AS n FROM ({MART_SQL_DAILY_ALL}) x GROUP BY ALL),
+h AS (SELECT {_MART7}, count(*) AS n FROM ({CARD_MART_BACKFILL_SQL}) y GROUP BY ALL),
+j AS (SELECT coalesce(a.load_date, b.load_date) AS load_date, coalesce(a.n, 0) AS na, coalesce(b.n, 0) AS nb
+      FROM d a FULL OUTER JOIN h b ON {_SAME7}),
+per AS (SELECT load_date, sum(na) AS daily_rows, sum(nb) AS history_rows, bool_or(na <> nb) AS changed
+        FROM j GROUP BY load_date),
+cal AS (SELECT CAST(range AS DATE) AS load_date
+        FROM range(DATE '2024-07-01', DATE '2024-07-31', INTERVAL 1 DAY))
+SELECT cal.load_date, CAST(coalesce(daily_rows, 0) AS BIGINT) AS daily_rows,
+       CAST(coalesce(history_rows, 0) AS BIGINT) AS history_rows, coalesce(changed, false) AS changed
+FROM cal LEFT JOIN per USING (load_date)
+"""
+
+PUBLISHED_MART_DIFF_SQL = f"""
+WITH r AS (SELECT {_MART7}, count(*) AS n FROM ({CARD_MART_BACKFILL_SQL}) x GROUP BY ALL),
+p AS (SELECT {_MART7}, count(*) AS n FROM debit_cards_published GROUP BY ALL),
+j AS (SELECT coalesce(a.load_date, b.load_date) AS load_date, coalesce(a.n, 0) AS nr, coalesce(b.n, 0) AS np
+      FROM r a FULL OUTER JOIN p b ON {_SAME7})
+SELECT load_date, sum(nr) AS rebuilt_rows, sum(np) AS published_rows,
+       sum(greatest(nr - np, 0)) AS only_rebuilt, sum(greatest(np - nr, 0)) AS only_published,
+       sum(greatest(nr - np, 0)) + sum(greatest(np - nr, 0)) > 0 AS needs_correction
+FROM j GROUP BY load_date
+HAVING sum(nr) > 0 AND sum(np) > 0
+"""
+
+LANDING_PAGE_CONVERSION_SQL = f"""
+SELECT url, count(*) AS mart_rows, count(*) FILTER (WHERE transaction_level) AS high_value_rows,
+       count(*) FILTER (WHERE status_flag) AS issued_rows,
+       count(*) FILTER (WHERE transaction_level) / count(*) AS high_value_share
+FROM ({CARD_MART_BACKFILL_SQL}) b GROUP BY url
+"""
+
+MART_MONTH_SUMMARY_SQL = f"""
+SELECT CAST(year(load_date) * 100 + month(load_date) AS INTEGER) AS year_month, count(*) AS rows,
+       count(DISTINCT card_num) AS distinct_cards,
+       count(*) FILTER (WHERE transaction_level) AS high_value_rows,
+       count(*) FILTER (WHERE status_flag) AS issued_rows
+FROM ({CARD_MART_BACKFILL_SQL}) b GROUP BY 1
+"""
