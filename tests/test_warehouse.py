@@ -6,6 +6,7 @@ import pytest
 
 from debitflow.plans import card_mart as CM
 from debitflow.plans import warehouse as W
+from debitflow.sinks.lake import read_run_log
 from oracle import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -53,9 +54,7 @@ def test_daily_load_publishes_new_day_once(spark, sf001, scratch):
     n = assert_same_rows(first, _daily_load_sql("2024-07-15"), sf001)
     again = CM.card_mart_daily_load(spark, sf001, run_dir=scratch)
     assert again.count() == n
-    log = spark.read.schema("datamart_name string, load_date date, total_rows bigint, created_at timestamp_ntz").option(
-        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(f"{scratch}/monitoring/logs_datamart")
+    log = read_run_log(spark, f"{scratch}/monitoring/logs_datamart")
     _, seeded = duckdb_rows("SELECT count(*) FROM mart_load_log", sf001)
     assert log.count() == seeded[0][0] + 2
 
