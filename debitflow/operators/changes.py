@@ -46,6 +46,10 @@ KEY = T.StructType([T.StructField("transaction_id", T.StringType())])
 
 
 
+# The typed payment row kept in replica states.
+ROW_TYPED = PAYMENT
+
+
 def _epoch() -> F.Column:
     return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
 
