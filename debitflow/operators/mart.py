@@ -47,14 +47,24 @@ def for_load_dates(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return df.where(F.col("load_date").between(F.lit(start), F.lit(end)))
 
 
-def first_transactions(trx: DataFrame) -> DataFrame:
+def first_transactions(trx: DataFrame, with_text: bool = False) -> DataFrame:
     """Per (load_date, card_num): earliest time, rows at it and their amounts.
 
     Returns load_date, card_num, first_datetime, first_rows (rows sharing the
-    earliest time, repeats counted), first_amount (largest parsed amount among
-    them, NULL if none parses) and first_amount_text (largest raw text by code
-    point, NULL texts ignored).
+    earliest time, repeats counted) and first_amount (largest parsed amount
+    among them, NULL if none parses); with `with_text`, also
+    first_amount_text (largest raw text by code point, NULL texts ignored).
+
+    The second level picks the values at the earliest time with one
+    `min_by` per fixed-width value, so both levels run as hash aggregates;
+    only the raw-text value needs a sort-based aggregate, and only when asked.
     """
+    aggs = [
+        F.count(F.lit(1)).alias("rows"),
+        F.max(parse_amount("amount")).alias("amount_value"),
+    ]
+    if with_text:
+        aggs.append(F.max("amount").alias("amount_text"))
     per_time = (
         trx.where(
             F.col("card_num").isNotNull()
@@ -62,26 +72,17 @@ def first_transactions(trx: DataFrame) -> DataFrame:
             & F.col("load_date").isNotNull()
         )
         .groupBy("load_date", "card_num", "transaction_datetime")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.max(parse_amount("amount")).alias("amount_value"),
-            F.max("amount").alias("amount_text"),
-        )
-    )
-    first = per_time.groupBy("load_date", "card_num").agg(
-        F.min("transaction_datetime").alias("first_datetime"),
-        F.min_by(
-            F.struct("rows", "amount_value", "amount_text"), F.col("transaction_datetime")
-        ).alias("f"),
-    )
-    return first.select(
-        "load_date",
-        "card_num",
-        "first_datetime",
-        F.col("f.rows").alias("first_rows"),
-        F.col("f.amount_value").alias("first_amount"),
-        F.col("f.amount_text").alias("first_amount_text"),
+        .agg(*aggs)
     )
+    ts = F.col("transaction_datetime")
+    firsts = [
+        F.min(ts).alias("first_datetime"),
+        F.min_by("rows", ts).alias("first_rows"),
+        F.min_by("amount_value", ts).alias("first_amount"),
+    ]
+    if with_text:
+        firsts.append(F.min_by("amount_text", ts).alias("first_amount_text"))
+    return per_time.groupBy("load_date", "card_num").agg(*firsts)
 
 
 def status_bridge(statuses: DataFrame) -> DataFrame:
@@ -106,13 +107,15 @@ def distinct_applications(orders: DataFrame) -> DataFrame:
     )
 
 
-def mart_with_levels(orders: DataFrame, statuses: DataFrame, trx: DataFrame) -> DataFrame:
-    """Mart rows carrying both the exact and the legacy high-value flag.
+def mart_with_levels(
+    orders: DataFrame, statuses: DataFrame, trx: DataFrame, with_legacy: bool = True
+) -> DataFrame:
+    """Mart rows carrying the exact and (with_legacy) the legacy high-value flag.
 
     Columns: the seven mart columns minus transaction_level, plus
     exact_level and legacy_level.
     """
-    first = first_transactions(trx)
+    first = first_transactions(trx, with_text=with_legacy)
     joined = first.join(status_bridge(statuses), ["load_date", "card_num"]).join(
         distinct_applications(orders), ["load_date", "card_num_md5"]
     )
@@ -123,7 +126,9 @@ def mart_with_levels(orders: DataFrame, statuses: DataFrame, trx: DataFrame) ->
         "cookie",
         "url",
         high_value("first_amount").alias("exact_level"),
-        legacy_high_value("first_amount_text").alias("legacy_level"),
+        (legacy_high_value("first_amount_text") if with_legacy else F.lit(None).cast("boolean")).alias(
+            "legacy_level"
+        ),
         issued_flag("status").alias("status_flag"),
         "load_date",
     )
@@ -138,7 +143,7 @@ def build_mart(
     greatest amount text wins and only its truncated integer part is compared.
     """
     level = "legacy_level" if legacy_amounts else "exact_level"
-    m = mart_with_levels(orders, statuses, trx)
+    m = mart_with_levels(orders, statuses, trx, with_legacy=legacy_amounts)
     return m.withColumnRenamed(level, "transaction_level").select(*MART_COLUMNS)
 
 
