@@ -161,39 +161,35 @@ def live_rows(state: DataFrame) -> DataFrame:
 
 def stream_health(messages: DataFrame) -> DataFrame:
     """Per topic partition: messages, tombstones, undecodable, events,
-    redeliveries and events arriving after a later position of their key."""
-    c = classify_messages(messages)
-    per_part = c.groupBy("part_no").agg(
+    redeliveries and events arriving after a later position of their key.
+
+    Each message is decoded once. Two windows over (partition, key) -- one
+    ordered by offset for the highest earlier position, one per position
+    for repeats -- share a single shuffle; messages that are not events get
+    a key of their own so they never pile up in one window group.
+    """
+    c = classify_messages(messages).select("part_no", "msg_offset", "kind", "transaction_id", "lsn")
+    is_event = F.col("kind") == "event"
+    group = F.when(is_event, F.col("transaction_id")).otherwise(
+        F.concat(F.lit("\u0000"), F.col("msg_offset").cast("string"))
+    )
+    keyed = c.withColumn("grp", group)
+    earlier = (
+        Window.partitionBy("part_no", "grp")
+        .orderBy("msg_offset")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    same_position = Window.partitionBy("part_no", "grp", "lsn").orderBy("msg_offset")
+    marked = keyed.withColumn("prev_max", F.max("lsn").over(earlier)).withColumn(
+        "nth", F.row_number().over(same_position)
+    )
+    return marked.groupBy("part_no").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("kind") == "tombstone").alias("tombstones"),
         F.count_if(F.col("kind").isin("malformed_json", "not_change_event")).alias("malformed"),
-        F.count_if(F.col("kind") == "event").alias("events"),
-    )
-    ev = c.where(F.col("kind") == "event")
-    distinct_pairs = (
-        ev.select("part_no", "transaction_id", "lsn").distinct().groupBy("part_no").agg(F.count(F.lit(1)).alias("pairs"))
-    )
-    # Highest position seen earlier in the same partition for the same key.
-    earlier = Window.partitionBy("part_no", "transaction_id").orderBy("msg_offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    late = (
-        ev.withColumn("prev_max", F.max("lsn").over(earlier))
-        .groupBy("part_no")
-        .agg(F.count_if(F.col("lsn") < F.col("prev_max")).alias("out_of_order"))
-    )
-    return (
-        per_part.join(distinct_pairs, "part_no", "left")
-        .join(late, "part_no", "left")
-        .select(
-            "part_no",
-            "messages",
-            "tombstones",
-            "malformed",
-            "events",
-            (F.col("events") - F.coalesce(F.col("pairs"), F.lit(0))).alias("redeliveries"),
-            F.coalesce(F.col("out_of_order"), F.lit(0)).cast("bigint").alias("out_of_order"),
-        )
+        F.count_if(is_event).alias("events"),
+        F.count_if(is_event & (F.col("nth") > 1)).alias("redeliveries"),
+        F.count_if(is_event & (F.col("lsn") < F.col("prev_max"))).alias("out_of_order"),
     )
 
 
