@@ -78,3 +78,29 @@ def test_payment_events(spark, sf0001):
         assert r.received_at > r.timestamp
     accepted, rejected = split_feed(a)
     assert accepted.count() == len(rows) and rejected.count() == 0
+
+
+def test_hourly_series(spark, scratch):
+    from debitflow.operators.series import hourly_series, insert_rows
+
+    rows = hourly_series(spark, dt.datetime(2024, 8, 15, 12, 34, 56))
+    stats = rows.agg(F.count("*"), F.min("dt"), F.max("dt"), F.countDistinct("name")).first()
+    assert tuple(stats) == (5000, dt.date(2024, 7, 4), dt.date(2024, 8, 15), 5)
+    insert_rows(rows, f"{scratch}/my_table", ["id", "name", "dt"])
+    insert_rows(rows, f"{scratch}/my_table", ["id", "name", "dt"])
+    assert spark.read.parquet(f"{scratch}/my_table").count() == 10000
+
+
+def test_history_csv(spark, scratch):
+    from debitflow.sources.extracts import scan_history_csv
+
+    # Made-up multi-day transactions file.
+    path = f"{scratch}/transactions.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("card_num;amount;transaction_datetime;load_date\n")
+        f.write("0000000000000001;10.00;2024-06-30 10:00:00;2024-07-01\n")
+        f.write("0000000000000002;20.00;2024-07-01 10:00:00;2024-07-02\n")
+        f.write("0000000000000003;30.00;2024-07-02 10:00:00;2024-07-03\n")
+    got = scan_history_csv(spark, path, "card_transactions", dt.date(2024, 7, 1), dt.date(2024, 7, 2)).collect()
+    assert sorted(r.card_num for r in got) == ["0000000000000001", "0000000000000002"]
+    assert all(r.file_date == r.load_date for r in got)
