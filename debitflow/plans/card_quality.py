@@ -181,6 +181,26 @@ def validate_card_orders(spark: SparkSession, data_dir: str, run_dir: str | None
     return _validate(spark, data_dir, "card_orders", order_check, run_dir)
 
 
+def extract_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract and load date: rows, rows failing validation and the
+    failing share, from one pass over each extract (NULL dates group
+    together)."""
+    checks = {
+        "card_orders": order_check,
+        "card_statuses": status_check,
+        "card_transactions": transaction_check,
+    }
+    parts = [
+        check(read_table(spark, data_dir, name))
+        .groupBy("load_date")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("reason").alias("failed_rows"))
+        .select(F.lit(name).alias("extract"), "load_date", "rows", "failed_rows")
+        for name, check in checks.items()
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return union.withColumn("failed_share", (F.col("failed_rows") / F.col("rows")).cast("double"))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that came in a later day's file than their load date, per extract."""
     parts = [
@@ -708,3 +728,37 @@ SELECT CAST(year(load_date) * 100 + month(load_date) AS INTEGER) AS year_month,
        count(*) FILTER (WHERE status_flag) AS issued_rows
 FROM ({CARD_MART_BACKFILL_SQL}) b GROUP BY 1
 """
+
+EXTRACT_QUALITY_DAILY_SQL = f"""
+SELECT extract, load_date, count(*) AS rows, count(reason) AS failed_rows,
+       count(reason) / count(*) AS failed_share
+FROM (
+  SELECT 'card_orders' AS extract, load_date, reason FROM (
+    SELECT load_date, CASE
+      WHEN card_num_md5 IS NULL OR NOT regexp_matches(card_num_md5, '^[0-9a-f]{{32}}$') THEN 'bad_hash'
+      WHEN load_date IS NULL THEN 'null_load_date'
+      WHEN card_order_dt IS NULL THEN 'null_order_time'
+      WHEN card_order_dt > CAST(load_date AS TIMESTAMP) THEN 'order_after_load' END AS reason
+    FROM card_orders) o
+  UNION ALL
+  SELECT 'card_statuses', load_date, reason FROM (
+    SELECT load_date, CASE
+      WHEN card_num IS NULL THEN 'null_card_num'
+      WHEN NOT regexp_matches(card_num, '^[0-9]{{16}}$') THEN 'bad_card_num'
+      WHEN card_num_md5 IS NULL OR card_num_md5 <> md5(card_num) THEN 'hash_mismatch'
+      WHEN status IS NULL OR status NOT IN ('выдана', 'не выдана') THEN 'bad_status'
+      WHEN load_date IS NULL THEN 'null_load_date' END AS reason
+    FROM card_statuses) s
+  UNION ALL
+  SELECT 'card_transactions', load_date, reason FROM (
+    SELECT load_date, CASE
+      WHEN card_num IS NULL THEN 'null_card_num'
+      WHEN NOT regexp_matches(card_num, '^[0-9]{{16}}$') THEN 'bad_card_num'
+      WHEN load_date IS NULL THEN 'null_load_date'
+      WHEN transaction_datetime IS NULL THEN 'null_time'
+      WHEN {_AMOUNT} IS NULL THEN 'bad_amount'
+      WHEN transaction_datetime > CAST(load_date AS TIMESTAMP) THEN 'after_load_date' END AS reason
+    FROM card_transactions) t
+) x
+GROUP BY extract, load_date
+"""

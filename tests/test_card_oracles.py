@@ -24,6 +24,7 @@ CASES = {
     "validate_card_statuses": (CQ.validate_card_statuses, CQ.VALIDATE_CARD_STATUSES_SQL),
     "validate_card_orders": (CQ.validate_card_orders, CQ.VALIDATE_CARD_ORDERS_SQL),
     "late_arrivals": (CQ.late_arrivals, CQ.LATE_ARRIVALS_SQL),
+    "extract_quality_daily": (CQ.extract_quality_daily, CQ.EXTRACT_QUALITY_DAILY_SQL),
     "issuance_conflicts": (CQ.issuance_conflicts, CQ.ISSUANCE_CONFLICTS_SQL),
     "orphan_transactions": (CQ.orphan_transactions, CQ.ORPHAN_TRANSACTIONS_SQL),
     "applications_without_activity": (CQ.applications_without_activity, CQ.APPLICATIONS_WITHOUT_ACTIVITY_SQL),
