@@ -1,11 +1,14 @@
 """Maintain the payments replica from a stream of change messages.
 
-Per micro-batch: undecodable messages go to the quarantine (tombstones are
-skipped), decoded events are merged into the previous replica state (log
-positions and delete markers kept, so an older event arriving late cannot
-revive or overwrite a newer state), and the merged state is written as a new
-snapshot named by the batch id. A replayed batch rebuilds the same snapshot
-from the same predecessor, so restarts neither lose nor double-apply events.
+Per micro-batch, undecodable messages go to the quarantine (tombstones are
+skipped) and decoded events are appended to an event log, both stored as
+partition batch_id=<id> and replaced if the batch is replayed. Every
+`snapshot_every` batches the log since the previous snapshot is merged into
+it and written as a new snapshot (log positions and delete markers kept, so
+an older event arriving late cannot revive or overwrite a newer state). The
+current replica is the newest snapshot with the later log applied, so a
+batch costs work in proportion to its own events, and a full rewrite of the
+replica happens only at snapshot time.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from debitflow.operators import changes as C
 from debitflow.sinks.paths import table_exists
 from debitflow.streaming.common import run_to_end, start_batches
 
-SNAPSHOT_BATCH = "batch_id"
+BATCH = "batch_id"
 STATE = T.StructType(
     [
         T.StructField("transaction_id", T.StringType()),
@@ -28,67 +31,87 @@ STATE = T.StructType(
         T.StructField("row", C.ROW_TYPED),
     ]
 )
+EVENTS = T.StructType(
+    [
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("lsn", T.LongType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("row", C.ROW_TYPED),
+    ]
+)
 
 
-def _snapshots(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType(list(STATE.fields) + [T.StructField(SNAPSHOT_BATCH, T.LongType())])
-    path = f"{root}/snapshots"
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    stored = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
     if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return spark.createDataFrame([], stored)
+    return spark.read.schema(stored).parquet(path)
+
+
+def _write(df: DataFrame, path: str, batch_id: int) -> None:
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(path)
+    )
 
 
-def previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """The newest snapshot written by an earlier batch (empty before the first)."""
-    snaps = _snapshots(spark, root).where(F.col(SNAPSHOT_BATCH) < F.lit(batch_id))
-    last = snaps.agg(F.max(SNAPSHOT_BATCH)).first()[0]
+def state_at(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Replica state after batch `upto` (all batches when None): the newest
+    snapshot at or before it with the later logged events applied."""
+    snaps = _read(spark, f"{root}/snapshots", STATE)
+    events = _read(spark, f"{root}/events", EVENTS)
+    if upto is not None:
+        snaps = snaps.where(F.col(BATCH) <= F.lit(upto))
+        events = events.where(F.col(BATCH) <= F.lit(upto))
+    last = snaps.agg(F.max(BATCH)).first()[0]
     if last is None:
-        return spark.createDataFrame([], STATE)
-    return snaps.where(F.col(SNAPSHOT_BATCH) == F.lit(last)).select(*STATE.fieldNames())
+        base = spark.createDataFrame([], STATE)
+        later = events
+    else:
+        base = snaps.where(F.col(BATCH) == F.lit(last)).select(*STATE.fieldNames())
+        later = events.where(F.col(BATCH) > F.lit(last))
+    return C.apply_changes(base, later.select(*EVENTS.fieldNames()))
 
 
-def replica_batch(spark: SparkSession, messages: DataFrame, batch_id: int, root: str) -> None:
+def replica_batch(
+    spark: SparkSession, messages: DataFrame, batch_id: int, root: str, snapshot_every: int = 10
+) -> None:
     # The batch feeds two writes; keep its decoded form for both.
     classified = C.classify_messages(messages).persist()
-    (
-        classified.where(F.col("kind").isin("malformed_json", "not_change_event"))
-        .select("part_no", "msg_offset", "msg_key", F.col("kind").alias("reason"), F.lit(batch_id).cast("long").alias(SNAPSHOT_BATCH))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT_BATCH)
-        .parquet(f"{root}/quarantine")
-    )
-    events = classified.where(F.col("kind") == "event")
-    state = C.apply_changes(previous_state(spark, root, batch_id), events)
-    (
-        state.withColumn(SNAPSHOT_BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT_BATCH)
-        .parquet(f"{root}/snapshots")
+    _write(
+        classified.where(F.col("kind").isin("malformed_json", "not_change_event")).select(
+            "part_no", "msg_offset", "msg_key", F.col("kind").alias("reason")
+        ),
+        f"{root}/quarantine",
+        batch_id,
     )
+    _write(classified.where(F.col("kind") == "event").select(*EVENTS.fieldNames()), f"{root}/events", batch_id)
     classified.unpersist()
+    if batch_id % snapshot_every == 0:
+        _write(state_at(spark, root, batch_id), f"{root}/snapshots", batch_id)
 
 
 def replica_stream(
-    spark: SparkSession, source: DataFrame, root: str, trigger: str = "available_now"
+    spark: SparkSession,
+    source: DataFrame,
+    root: str,
+    trigger: str = "available_now",
+    snapshot_every: int = 10,
 ) -> StreamingQuery:
     """Apply a stream of change messages to the replica kept below `root`."""
-    q = start_batches(
-        source,
-        lambda df, batch_id: replica_batch(spark, df, batch_id, root),
-        f"{root}/checkpoints/replica",
-        trigger,
-    )
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        replica_batch(spark, df, batch_id, root, snapshot_every)
+
+    q = start_batches(source, handle, f"{root}/checkpoints/replica", trigger)
     if trigger in ("available_now", "once"):
         run_to_end(q)
     return q
 
 
 def current_replica(spark: SparkSession, root: str) -> DataFrame:
-    """Visible rows of the newest snapshot."""
-    snaps = _snapshots(spark, root)
-    last = snaps.agg(F.max(SNAPSHOT_BATCH)).first()[0]
-    if last is None:
-        return C.live_rows(spark.createDataFrame([], STATE))
-    return C.live_rows(snaps.where(F.col(SNAPSHOT_BATCH) == F.lit(last)))
+    """Visible rows of the replica after every batch so far."""
+    return C.live_rows(state_at(spark, root))

@@ -81,10 +81,13 @@ def test_replica_stream_out_of_order(spark, data_root, tmp_path):
     data_dir = str(data_root / "odd")
     _split(f"{data_dir}/payment_changes.parquet", tmp_path / "changes", "arrived_at", 5)
     root = str(tmp_path / "replica")
-    src = lambda: _stream(spark, "payment_changes", tmp_path / "changes")
-    changes.replica_stream(spark, src(), root, trigger="once")
-    changes.replica_stream(spark, src(), root, trigger="once")
-    changes.replica_stream(spark, src(), root)
+
+    def src():
+        return _stream(spark, "payment_changes", tmp_path / "changes")
+
+    changes.replica_stream(spark, src(), root, trigger="once", snapshot_every=2)
+    changes.replica_stream(spark, src(), root, trigger="once", snapshot_every=2)
+    changes.replica_stream(spark, src(), root, snapshot_every=2)
     got = changes.current_replica(spark, root)
     expected = C.live_rows(C.latest_states(C.decode_events(read_table(spark, data_dir, "payment_changes"))))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
@@ -115,3 +118,50 @@ def test_card_file_stream(spark, data_root, tmp_path):
     )
     sql = CM.MART_SQL.format(where=where, level=CM.EXACT_LEVEL_SQL)
     assert_same_rows(lake.read_lake(spark, f"{root}/lake/debit_cards"), sql, data_dir)
+
+
+class _State:
+    """A stand-in for the stream's per-key state."""
+
+    def __init__(self, exists: bool):
+        self.exists = exists
+        self.updated = None
+
+    def update(self, value):
+        self.updated = value
+
+
+def _chunk(seqs, checks):
+    import pandas as pd
+
+    from debitflow.schemas import PAYMENT_FEED
+
+    rows = {c: [None] * len(seqs) for c in PAYMENT_FEED.fieldNames()}
+    rows["transaction_id"] = ["k"] * len(seqs)
+    rows["arrival_seq"] = seqs
+    df = pd.DataFrame(rows)
+    df["check"] = checks
+    df["key"] = "k"
+    return df
+
+
+def test_first_valid_row_over_many_chunks():
+    import pandas as pd
+
+    from debitflow.streaming.key_state import _decide
+
+    chunks = [
+        _chunk([50, 40], [None, "too_long"]),
+        _chunk([30, 60], [None, None]),
+        _chunk([10, 20], ["too_long", None]),
+    ]
+    state = _State(exists=False)
+    out = pd.concat(list(_decide(("k",), iter(chunks), state)))
+    reasons = dict(zip(out["arrival_seq"], out["reason"]))
+    assert reasons == {
+        10: "too_long", 20: None, 30: "duplicate_key", 40: "too_long", 50: "duplicate_key", 60: "duplicate_key",
+    }
+    assert state.updated == (True,)
+    state = _State(exists=True)
+    out = pd.concat(list(_decide(("k",), iter(chunks), state)))
+    assert out["reason"].isna().sum() == 0 and state.updated is None
