@@ -15,9 +15,11 @@ key delivered very many times never has to fit in memory at once.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from debitflow.operators.payments import reject_reason
 from debitflow.schemas import PAYMENT_FEED
 
+# The per-key function runs in Python workers; ship this module's code with
+# it so the workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DECIDED = T.StructType(list(PAYMENT_FEED.fields) + [T.StructField("reason", T.StringType())])
 _STATE = T.StructType([T.StructField("accepted", T.BooleanType())])
 _COLUMNS = PAYMENT_FEED.fieldNames()

@@ -1,13 +1,21 @@
 """Streaming payment ingestion and one-minute payment totals.
 
 Each micro-batch is loaded into the keyed payments table: the first valid
-row per new key is accepted, every other row rejected with a reason. Keys
-already accepted are remembered in the stream's state store (see
-key_state), so a batch never rescans the table; both outputs are written as
-partition load_batch=<batch id> and replaced if the batch is replayed. A
-stream started on a table that already holds rows loaded some other way can
-use key_check='table' instead, which checks each batch against the table's
-stored keys. The minute job
+row per new key is accepted, every other row rejected with a reason; both
+outputs are written as partition load_batch=<batch id> and replaced if the
+batch is replayed.
+
+Two ways to know which keys are already stored:
+  * key_check='table' (default): each batch's keys are anti-joined with the
+    table's stored keys. Only the key column is scanned and the batch side
+    is small (adaptive execution broadcasts it after measuring it), so this
+    is a scan and a hash probe, no shuffle of the table; it also honours
+    rows loaded into the table by other means.
+  * key_check='state': accepted keys are remembered in the stream's
+    checkpointed state store (see key_state), so a batch costs work in
+    proportion to its own rows however large the table grows, at the price
+    of a Python call per key of the batch.
+The minute job
 also writes, per batch, the payments it accepted summed per one-minute
 window of their own timestamp: late events land in their own window,
 never dropped. The current totals are the sum of those per-batch deltas;
@@ -80,7 +88,7 @@ def ingest_payments(
     source: DataFrame,
     root: str,
     trigger: str = "available_now",
-    key_check: str = "state",
+    key_check: str = "table",
 ) -> StreamingQuery:
     """Load a stream of feed rows into the keyed table below `root`.
 
@@ -158,15 +166,32 @@ def window_totals(deltas: DataFrame) -> DataFrame:
 
 
 def minute_totals_stream(
-    spark: SparkSession, source: DataFrame, root: str, trigger: str = "available_now"
+    spark: SparkSession,
+    source: DataFrame,
+    root: str,
+    trigger: str = "available_now",
+    key_check: str = "table",
 ) -> StreamingQuery:
     """Ingest a feed stream and keep one-minute totals of accepted payments."""
-    q = start_batches(
-        decide_keys(source),
-        lambda df, batch_id: _state_batch(spark, df, batch_id, root, minutes=True),
-        f"{root}/checkpoints/minutes",
-        trigger,
-    )
+    if key_check == "state":
+        stream = decide_keys(source)
+
+        def handle(df: DataFrame, batch_id: int) -> None:
+            _state_batch(spark, df, batch_id, root, minutes=True)
+
+    elif key_check == "table":
+        stream = source
+
+        def handle(df: DataFrame, batch_id: int) -> None:
+            ingest_batch(spark, df, batch_id, root)
+            accepted = keyed.read_keyed(spark, f"{root}/stage/transactions", with_batch=True).where(
+                F.col(BATCH) == F.lit(batch_id)
+            )
+            update_minutes(spark, accepted, batch_id, root)
+
+    else:
+        raise ValueError(f"unknown key_check {key_check!r}")
+    q = start_batches(stream, handle, f"{root}/checkpoints/minutes-{key_check}", trigger)
     if trigger in ("available_now", "once"):
         run_to_end(q)
     return q

@@ -40,12 +40,14 @@ def feed_drops(data_root, tmp_path):
     return data_dir, tmp_path
 
 
-def test_payment_stream_with_restarts(spark, feed_drops):
+@pytest.mark.parametrize("key_check", ["table", "state"])
+def test_payment_stream_with_restarts(spark, feed_drops, key_check):
     data_dir, tmp = feed_drops
     root = str(tmp / "out")
-    payments.ingest_payments(spark, _stream(spark, "payment_feed", tmp / "feed"), root, trigger="once")
-    payments.ingest_payments(spark, _stream(spark, "payment_feed", tmp / "feed"), root, trigger="once")
-    payments.ingest_payments(spark, _stream(spark, "payment_feed", tmp / "feed"), root)
+    for trigger in ("once", "once", "available_now"):
+        payments.ingest_payments(
+            spark, _stream(spark, "payment_feed", tmp / "feed"), root, trigger=trigger, key_check=key_check
+        )
     table = keyed.read_keyed(spark, f"{root}/stage/transactions")
     assert_same_rows(table, PP.ACCEPTED_SQL, data_dir)
     assert_same_rows(keyed.read_rejects(spark, f"{root}/stage/rejects"), PP.PAYMENT_REJECTS_SQL, data_dir)
@@ -64,11 +66,14 @@ def test_replayed_batch_changes_nothing(spark, feed_drops):
     assert_same_rows(keyed.read_rejects(spark, f"{root}/stage/rejects"), PP.PAYMENT_REJECTS_SQL, data_dir)
 
 
-def test_minute_stream_with_restart(spark, feed_drops):
+@pytest.mark.parametrize("key_check", ["table", "state"])
+def test_minute_stream_with_restart(spark, feed_drops, key_check):
     data_dir, tmp = feed_drops
     root = str(tmp / "minutes")
-    payments.minute_totals_stream(spark, _stream(spark, "payment_feed", tmp / "feed"), root, trigger="once")
-    payments.minute_totals_stream(spark, _stream(spark, "payment_feed", tmp / "feed"), root)
+    for trigger in ("once", "available_now"):
+        payments.minute_totals_stream(
+            spark, _stream(spark, "payment_feed", tmp / "feed"), root, trigger=trigger, key_check=key_check
+        )
     sql = (
         "SELECT date_trunc('minute', timestamp) AS window_start, count(*) AS payments, "
         f"CAST(sum(amount) AS DECIMAL(28,2)) AS amount_total FROM ({PP.ACCEPTED_SQL}) a "
