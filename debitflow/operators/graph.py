@@ -9,7 +9,10 @@ the final label of a node is the smallest left node of its component.
 
 Each round is two equi-joins and two grouped minimums, all partially
 aggregated before the shuffle, so a right node linked to a large share of
-all left nodes only costs its pre-aggregated minimum. Labels are
+all left nodes only costs its pre-aggregated minimum. A pointer-jumping
+step then replaces each label by the label of that label (both lie in the
+same component, and the second is never larger), so long chains collapse
+in a logarithmic number of rounds instead of one link per round. Labels are
 checkpointed every round to keep the plan short.
 """
 
@@ -38,13 +41,15 @@ def bipartite_components(
         proposed = e.join(right_labels, right).groupBy(left).agg(
             F.min("component").alias("proposed")
         )
+        propagated = labels.join(proposed, left, "left").select(
+            left,
+            F.least("component", "proposed").alias("component"),
+            F.col("component").alias("previous"),
+        )
+        jump = propagated.select(F.col(left).alias("component"), F.col("component").alias("jumped"))
         new_labels = (
-            labels.join(proposed, left, "left")
-            .select(
-                left,
-                F.least("component", "proposed").alias("component"),
-                F.col("component").alias("previous"),
-            )
+            propagated.join(jump, "component", "left")
+            .select(left, F.least("component", "jumped").alias("component"), "previous")
             .checkpoint()
         )
         changed = new_labels.where(F.col("component") != F.col("previous")).limit(1).count()
