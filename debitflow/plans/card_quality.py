@@ -19,7 +19,6 @@ from debitflow.functions.columns import (
     ISSUED,
     NOT_ISSUED,
     TOTAL_TYPE,
-    high_value,
     is_card_number,
     is_md5_hex,
     midnight,

@@ -8,7 +8,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from debitflow.functions.columns import date_from_name, legacy_high_value, parse_amount
 
