@@ -445,6 +445,30 @@ def landing_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mart_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load date of the backfill: mart rows, high-value and issued rows,
+    the high-value share and the change in rows from the previous date with
+    rows, to spot days whose volume jumps or drops.
+
+    The day-to-day comparison runs over one row per date, so the window
+    without a partition key holds only as many rows as the range has dates.
+    """
+    per_day = backfill_rows(spark, data_dir).groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("mart_rows"),
+        F.count_if("transaction_level").alias("high_value_rows"),
+        F.count_if("status_flag").alias("issued_rows"),
+    )
+    prev = F.lag("mart_rows").over(Window.orderBy("load_date"))
+    return per_day.select(
+        "load_date",
+        "mart_rows",
+        "high_value_rows",
+        "issued_rows",
+        (F.col("high_value_rows") / F.col("mart_rows")).cast("double").alias("high_value_share"),
+        (F.col("mart_rows") - prev).alias("rows_change"),
+    )
+
+
 def mart_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of the backfilled mart."""
     return (
@@ -761,3 +785,11 @@ FROM (
 ) x
 GROUP BY extract, load_date
 """
+
+MART_DAILY_TREND_SQL = f"""
+SELECT load_date, mart_rows, high_value_rows, issued_rows, high_value_rows / mart_rows AS high_value_share,
+       mart_rows - lag(mart_rows) OVER (ORDER BY load_date) AS rows_change
+FROM (SELECT load_date, count(*) AS mart_rows, count(*) FILTER (WHERE transaction_level) AS high_value_rows,
+             count(*) FILTER (WHERE status_flag) AS issued_rows
+      FROM ({CARD_MART_BACKFILL_SQL}) b GROUP BY load_date) d
+"""

@@ -37,6 +37,7 @@ CASES = {
     "published_mart_diff": (CQ.published_mart_diff, CQ.PUBLISHED_MART_DIFF_SQL),
     "landing_page_conversion": (CQ.landing_page_conversion, CQ.LANDING_PAGE_CONVERSION_SQL),
     "mart_month_summary": (CQ.mart_month_summary, CQ.MART_MONTH_SUMMARY_SQL),
+    "mart_daily_trend": (CQ.mart_daily_trend, CQ.MART_DAILY_TREND_SQL),
 }
 
 
