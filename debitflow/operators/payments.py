@@ -163,8 +163,10 @@ def heavy_payers(accepted: DataFrame, share: float = 0.01) -> DataFrame:
     )
     per_user = known.groupBy("pay_date", "user_id").agg(F.count(F.lit(1)).alias("payments"))
     per_day = per_user.groupBy("pay_date").agg(F.sum("payments").alias("day_payments"))
+    # One row per day (bounded by the calendar) is broadcast, so the users of
+    # a day are never gathered in one task by a join on the day alone.
     return (
-        per_user.join(per_day, "pay_date")
+        per_user.join(F.broadcast(per_day), "pay_date")
         .where(F.col("payments") >= F.lit(share) * F.col("day_payments"))
         .select("pay_date", "user_id", "payments")
     )
