@@ -13,7 +13,7 @@ from debitflow.functions.columns import date_range
 from debitflow.operators import mart as M
 from debitflow.operators.monitoring import monitoring_summary
 from debitflow.sinks import lake, warehouse
-from debitflow.sources.extracts import read_daily_extracts
+from debitflow.sources.extracts import read_daily_extracts, scan_daily_csv
 from debitflow.sources.tables import read_table
 
 # The published schedule: the daily run for 2024-07-15 and the July backfill.
@@ -49,6 +49,17 @@ def daily_rows(spark: SparkSession, data_dir: str, day: dt.date = DAY) -> DataFr
     return M.build_mart(*read_daily_extracts(spark, data_dir, day))
 
 
+def landing_rows(spark: SparkSession, folder: str, day: dt.date = DAY) -> DataFrame:
+    """Mart rows of one day read straight from the landing folder's
+    cards_<day>.csv, cards_status_<day>.csv and transactions_<day>.csv
+    (a missing file fails the read)."""
+    extracts = [
+        M.for_file_day(scan_daily_csv(spark, folder, table, day), day)
+        for table in ("card_orders", "card_statuses", "card_transactions")
+    ]
+    return M.build_mart(*extracts)
+
+
 def card_mart_daily(
     spark: SparkSession,
     data_dir: str,
