@@ -44,8 +44,6 @@ ENVELOPE = T.StructType(_ENVELOPE_FIELDS)
 MESSAGE = T.StructType(_ENVELOPE_FIELDS + [T.StructField("payload", ENVELOPE)])
 KEY = T.StructType([T.StructField("transaction_id", T.StringType())])
 
-
-
 # The typed payment row kept in replica states.
 ROW_TYPED = PAYMENT
 
