@@ -170,3 +170,20 @@ def test_first_valid_row_over_many_chunks():
     state = _State(exists=True)
     out = pd.concat(list(_decide(("k",), iter(chunks), state)))
     assert out["reason"].isna().sum() == 0 and state.updated is None
+
+
+def test_payment_stream_row_state(spark, feed_drops):
+    data_dir, tmp = feed_drops
+    root = str(tmp / "rows")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        for trigger in ("once", "available_now"):
+            payments.ingest_payments(
+                spark, _stream(spark, "payment_feed", tmp / "feed"), root, trigger=trigger, key_check="state"
+            )
+    finally:
+        spark.conf.set(key, before)
+    assert_same_rows(keyed.read_keyed(spark, f"{root}/stage/transactions"), PP.ACCEPTED_SQL, data_dir)
+    assert_same_rows(keyed.read_rejects(spark, f"{root}/stage/rejects"), PP.PAYMENT_REJECTS_SQL, data_dir)
