@@ -49,8 +49,12 @@ def legacy_high_value(amount_text: str | Column) -> Column:
     Anything unreadable is false.
     """
     t = F.trim(col(amount_text))
-    whole = t.try_cast(T.DecimalType(38, 10)).cast(T.LongType())
-    return F.coalesce(t.rlike(DECIMAL_TEXT) & (whole > HIGH_VALUE_THRESHOLD), F.lit(False))
+    # The integer part's digits without leading zeros, compared as text so
+    # that numbers of any length work: more than three digits is above 300,
+    # three digits compare in text order. Negative numbers never qualify.
+    digits = F.regexp_extract(t, r"^[+-]?0*([0-9]*)", 1)
+    above = (F.length(digits) > 3) | ((F.length(digits) == 3) & (digits > F.lit(str(HIGH_VALUE_THRESHOLD))))
+    return F.coalesce(t.rlike(DECIMAL_TEXT) & ~t.startswith("-") & above, F.lit(False))
 
 
 def high_value(amount: str | Column) -> Column:

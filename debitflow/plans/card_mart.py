@@ -191,7 +191,8 @@ AMOUNT_SQL = (
 EXACT_LEVEL_SQL = "coalesce(amount_value > 300, false)"
 LEGACY_LEVEL_SQL = (
     "coalesce(regexp_matches(trim(amount_text), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') "
-    "AND trunc(TRY_CAST(trim(amount_text) AS DECIMAL(38,10))) > 300, false)"
+    "AND NOT starts_with(trim(amount_text), '-') "
+    "AND TRY_CAST(nullif(regexp_extract(trim(amount_text), '^[+-]?([0-9]*)', 1), '') AS DOUBLE) > 300, false)"
 )
 MART_GRAIN_SQL = """
 WITH o AS (SELECT * FROM card_orders WHERE {where}),

@@ -20,7 +20,8 @@ def py_amount(text):
     t = text.strip(" ")
     if not NUMBER.fullmatch(t):
         return None
-    d = decimal.Decimal(t).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
+    with decimal.localcontext(decimal.Context(prec=100)):
+        d = decimal.Decimal(t).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
     return d if abs(d) < decimal.Decimal(10) ** 16 else None
 
 
@@ -36,7 +37,10 @@ def py_legacy(text):
 amount_text = st.one_of(
     st.none(),
     st.from_regex(r"\A ?[+-]?[0-9]{0,4}([.,][0-9]{0,3})? ?\Z", fullmatch=True),
-    st.sampled_from(["", " ", "300", "300.00", "300.5", "300.999", "301", "1e3", "12,50", " 99.5 ", "\t5", "5\n", "-", "."]),
+    st.sampled_from(
+        ["", " ", "300", "300.00", "300.5", "300.999", "301", "1e3", "12,50", " 99.5 ", "\t5", "5\n", "-", ".",
+         "-301", "0301.5", "123456789012345678901234567890", "000300.99"]
+    ),
 )
 
 
