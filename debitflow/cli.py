@@ -1,6 +1,6 @@
 """Run one job from the command line and save its result.
 
-    spark-submit --py-files debitflow.zip -m debitflow <job> <data_dir> <output_dir> [--format parquet|csv|json]
+    spark-submit --py-files debitflow.zip debitflow/__main__.py <job> <data_dir> <output_dir> [--format parquet|csv|json]
     python -m debitflow --list
 
 A job is any public function of the `debitflow.plans` modules taking
