@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from debitflow.functions.columns import TOTAL_TYPE
+from debitflow.operators.sketches import heavy_hitters
 from debitflow.schemas import PAYMENT, PAYMENT_COLUMNS
 
 # Longest text the payments table accepts in any text column, in characters.
@@ -151,25 +152,14 @@ def approx_distinct_payers(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def heavy_payers(accepted: DataFrame, share: float = 0.01) -> DataFrame:
-    """Users making at least `share` of a day's accepted payments.
+    """Users making at least `share` of a day's accepted payments (with a
+    non-null timestamp and user), with their exact payment counts.
 
-    Counts per (day, user) are combined map-side and spread over the cluster
-    by key, so memory per task stays bounded however many users there are;
-    the day totals are one small row per day. The counts are exact, which
-    is within any error bound asked of an estimate.
+    Found with bounded-memory summaries per batch and an exact recount of
+    the few candidates (see sketches.heavy_hitters).
     """
-    known = accepted.where(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull()).select(
-        pay_date().alias("pay_date"), "user_id"
-    )
-    per_user = known.groupBy("pay_date", "user_id").agg(F.count(F.lit(1)).alias("payments"))
-    per_day = per_user.groupBy("pay_date").agg(F.sum("payments").alias("day_payments"))
-    # One row per day (bounded by the calendar) is broadcast, so the users of
-    # a day are never gathered in one task by a join on the day alone.
-    return (
-        per_user.join(F.broadcast(per_day), "pay_date")
-        .where(F.col("payments") >= F.lit(share) * F.col("day_payments"))
-        .select("pay_date", "user_id", "payments")
-    )
+    days = accepted.select(pay_date().alias("pay_date"), "user_id")
+    return heavy_hitters(days, "pay_date", "user_id", share).withColumnRenamed("count", "payments")
 
 
 def payer_daily_totals(accepted: DataFrame) -> DataFrame:

@@ -1,0 +1,83 @@
+"""Heavy hitters in bounded memory: Misra-Gries summaries, then an exact
+count of the few candidates.
+
+Each Arrow batch of rows is reduced, per group (such as a day), to at most
+`k` counters: the counts of the batch minus the (k+1)-th largest count,
+keeping what stays positive. Every counter underestimates its item by at
+most batch_rows / (k + 1), and summaries add up: summed over all batches an
+item's counter is at least its true count minus n / (k + 1), n being the
+group's rows. So every item holding at least a share s of its group has a
+summed counter of at least (s - 1/(k+1)) * n, and the few items that reach
+that are counted exactly in a second pass.
+
+Memory per task is one batch plus k counters per group; only the
+summaries (at most k rows per group per batch) are shuffled, never one row
+per distinct item.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The batch function runs in Python workers; ship this module's code with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _summaries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        counts = pdf.groupby(["grp", "item"], sort=False).size().rename("n").reset_index()
+        counts = counts.sort_values(["grp", "n"], ascending=[True, False])
+        counts["pos"] = counts.groupby("grp").cumcount()
+        cut = counts[counts["pos"] == k].set_index("grp")["n"]
+        counts["n"] = counts["n"] - counts["grp"].map(cut).fillna(0).astype("int64")
+        yield counts.loc[(counts["pos"] < k) & (counts["n"] > 0), ["grp", "item", "n"]]
+
+
+def heavy_hitters(df: DataFrame, group: str, item: str, share: float, k: int = 10_000) -> DataFrame:
+    """(group, item, count) for every item making at least `share` of its
+    group's rows, with exact counts. NULL groups and items are ignored.
+
+    `k` bounds the counters kept per group and batch; it must exceed 1/share.
+    """
+    if k * share <= 1:
+        raise ValueError("k must exceed 1/share")
+    rows = df.where(F.col(group).isNotNull() & F.col(item).isNotNull()).select(
+        F.col(group).alias("grp"), F.col(item).cast("string").alias("item")
+    )
+    schema = T.StructType(
+        [
+            T.StructField("grp", rows.schema["grp"].dataType),
+            T.StructField("item", T.StringType()),
+            T.StructField("n", T.LongType()),
+        ]
+    )
+    summary = rows.mapInPandas(lambda it: _summaries(it, k), schema).groupBy("grp", "item").agg(
+        F.sum("n").alias("n")
+    )
+    totals = rows.groupBy("grp").agg(F.count(F.lit(1)).alias("total"))
+    # Candidates: at most about 1 / (share - 1/(k+1)) per group, a bound fixed
+    # by the parameters, so they are broadcast for the exact count.
+    candidates = (
+        summary.join(F.broadcast(totals), "grp")
+        .where(F.col("n") >= (F.lit(share) - F.lit(1.0 / (k + 1))) * F.col("total"))
+        .select("grp", "item")
+    )
+    exact = (
+        rows.join(F.broadcast(candidates), ["grp", "item"], "left_semi")
+        .groupBy("grp", "item")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    return (
+        exact.join(F.broadcast(totals), "grp")
+        .where(F.col("count") >= F.lit(share) * F.col("total"))
+        .select(F.col("grp").alias(group), F.col("item").alias(item), "count")
+    )

@@ -1,0 +1,42 @@
+"""Heavy hitters from bounded summaries equal the exact answer, also when
+the summaries must drop most items (small k, small batches)."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+from debitflow.operators.sketches import heavy_hitters
+
+
+def test_small_summaries_find_every_heavy_item(spark):
+    rng = random.Random(7)
+    rows = []
+    for day in range(3):
+        # Made-up skewed items: a few heavy ones among many light ones.
+        for _ in range(6000):
+            r = rng.random()
+            if r < 0.2:
+                item = "hot"
+            elif r < 0.26:
+                item = f"warm{day}"
+            elif r < 0.29:
+                item = "mild"
+            else:
+                item = f"cold{rng.randrange(3000)}"
+            rows.append((day, item))
+    df = spark.createDataFrame(rows, "day int, item string").repartition(7)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "500")
+    try:
+        got = {(r.day, r.item): r["count"] for r in heavy_hitters(df, "day", "item", 0.02, k=60).collect()}
+    finally:
+        spark.conf.set(key, before)
+    expected = {}
+    for day in range(3):
+        c = Counter(i for d, i in rows if d == day)
+        n = sum(c.values())
+        expected.update({(day, i): v for i, v in c.items() if v >= 0.02 * n})
+    assert got == expected
+    assert {i for _, i in expected} >= {"hot", "mild"}
