@@ -85,6 +85,38 @@ def first_transactions(trx: DataFrame, with_text: bool = False) -> DataFrame:
     return per_time.groupBy("load_date", "card_num").agg(*firsts)
 
 
+def first_amounts(trx: DataFrame) -> DataFrame:
+    """Per (load_date, card_num): the earliest time and the largest parsed
+    amount at it (NULL if none parses), in a single aggregation.
+
+    The smallest (time, amount missing, negated amount) triple is the
+    earliest time with, among rows tied at it, a parsed amount preferred and
+    the largest one first. Only per-task partial minimums per card are
+    shuffled, never one row per transaction time.
+    """
+    amount = parse_amount("amount")
+    order = F.struct(
+        F.col("transaction_datetime").alias("t"),
+        amount.isNull().alias("missing"),
+        (-amount).alias("neg"),
+    )
+    first = (
+        trx.where(
+            F.col("card_num").isNotNull()
+            & F.col("transaction_datetime").isNotNull()
+            & F.col("load_date").isNotNull()
+        )
+        .groupBy("load_date", "card_num")
+        .agg(F.min(order).alias("m"))
+    )
+    return first.select(
+        "load_date",
+        "card_num",
+        F.col("m.t").alias("first_datetime"),
+        F.when(~F.col("m.missing"), -F.col("m.neg")).alias("first_amount"),
+    )
+
+
 def status_bridge(statuses: DataFrame) -> DataFrame:
     """Distinct (load_date, card_num, card_num_md5, status) usable for joins."""
     return (
@@ -115,7 +147,7 @@ def mart_with_levels(
     Columns: the seven mart columns minus transaction_level, plus
     exact_level and legacy_level.
     """
-    first = first_transactions(trx, with_text=with_legacy)
+    first = first_transactions(trx, with_text=True) if with_legacy else first_amounts(trx)
     joined = first.join(status_bridge(statuses), ["load_date", "card_num"]).join(
         distinct_applications(orders), ["load_date", "card_num_md5"]
     )

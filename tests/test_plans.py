@@ -23,10 +23,15 @@ def test_mart_scans_each_extract_once(spark, sf001):
     assert "Window" not in plan
 
 
-def test_backfill_has_no_window_and_hash_aggregates(spark, sf001):
+def test_backfill_shuffles_transactions_once_per_card(spark, sf001):
+    import re
+
     plan = _plan(CM.backfill_rows(spark, sf001))
-    assert "Window" not in plan and "SortAggregate" not in plan
+    assert "Window" not in plan
     assert plan.count("card_transactions.parquet") == 1
+    # Transactions are shuffled by (load_date, card_num) only: never by time.
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert not any("transaction_datetime" in keys for keys in shuffles)
 
 
 def test_lake_read_prunes_dates(spark, sf001, scratch):
