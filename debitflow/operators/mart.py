@@ -7,13 +7,16 @@ issued?
 Plan shape (one pass over each extract, every key carries load_date so a
 one-day run and a thirty-day backfill are the same plan):
 
-1. First transactions are found by a two-level aggregate, not by a window
-   or a self-join: first per (load_date, card_num, time), then the earliest
-   time per (load_date, card_num). Both levels combine map-side, so a card
-   holding a large share of all transactions never lands whole in one task,
-   and ties at the earliest time are kept (their maximum amount wins).
-2. Distinct statuses join on (load_date, card_num); the first level is
-   already partitioned by that key, so this join shuffles statuses only.
+1. First transactions come from an aggregate per (load_date, card_num),
+   not from a window or a self-join: the minimum of (time, amount missing,
+   negated amount) is the earliest time and, among rows tied at it, the
+   largest amount. It combines map-side, so a card holding a large share
+   of all transactions never lands whole in one task and only per-task
+   partials are shuffled. The legacy text mode and the tie counts use a
+   two-level form (per card and time, then per card) instead, since the
+   greatest text cannot be negated.
+2. Distinct statuses join on (load_date, card_num); the first transactions
+   are already partitioned by that key, so this join shuffles statuses only.
 3. Distinct applications join on (load_date, card_num_md5).
 4. One row per distinct (card_num, status, card_order_dt, url, cookie) per
    date; status is then dropped, so rows differing only in status may repeat.
