@@ -12,9 +12,9 @@ one-day run and a thirty-day backfill are the same plan):
    negated amount) is the earliest time and, among rows tied at it, the
    largest amount. It combines map-side, so a card holding a large share
    of all transactions never lands whole in one task and only per-task
-   partials are shuffled. The legacy text mode and the tie counts use a
-   two-level form (per card and time, then per card) instead, since the
-   greatest text cannot be negated.
+   partials are shuffled. The legacy text mode takes the greatest text at
+   the earliest time in the same aggregation (see first_amounts); only the
+   tie counts use a two-level form (per card and time, then per card).
 2. Distinct statuses join on (load_date, card_num); the first transactions
    are already partitioned by that key, so this join shuffles statuses only.
 3. Distinct applications join on (load_date, card_num_md5).
@@ -88,36 +88,52 @@ def first_transactions(trx: DataFrame, with_text: bool = False) -> DataFrame:
     return per_time.groupBy("load_date", "card_num").agg(*firsts)
 
 
-def first_amounts(trx: DataFrame) -> DataFrame:
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def first_amounts(trx: DataFrame, with_text: bool = False) -> DataFrame:
     """Per (load_date, card_num): the earliest time and the largest parsed
-    amount at it (NULL if none parses), in a single aggregation.
+    amount at it (NULL if none parses), in a single aggregation; with
+    `with_text`, also the greatest raw amount text at it (NULL texts
+    ignored).
 
     The smallest (time, amount missing, negated amount) triple is the
     earliest time with, among rows tied at it, a parsed amount preferred and
-    the largest one first. Only per-task partial minimums per card are
-    shuffled, never one row per transaction time.
+    the largest one first. Text cannot be negated, so for the text the
+    largest (time before the epoch in microseconds, text present, text)
+    triple is taken instead, which orders by time ascending and text
+    descending. Only per-task partial extremes per card are shuffled, never
+    one row per transaction time.
     """
     amount = parse_amount("amount")
-    order = F.struct(
-        F.col("transaction_datetime").alias("t"),
-        amount.isNull().alias("missing"),
-        (-amount).alias("neg"),
-    )
-    first = (
-        trx.where(
-            F.col("card_num").isNotNull()
-            & F.col("transaction_datetime").isNotNull()
-            & F.col("load_date").isNotNull()
+    ts = F.col("transaction_datetime")
+    aggs = [
+        F.min(F.struct(ts.alias("t"), amount.isNull().alias("missing"), (-amount).alias("neg"))).alias("m")
+    ]
+    if with_text:
+        before_epoch = F.timestamp_diff("MICROSECOND", ts, _epoch())
+        aggs.append(
+            F.max(
+                F.struct(
+                    before_epoch.alias("b"), F.col("amount").isNotNull().alias("present"), F.col("amount").alias("text")
+                )
+            ).alias("x")
         )
+    first = (
+        trx.where(F.col("card_num").isNotNull() & ts.isNotNull() & F.col("load_date").isNotNull())
         .groupBy("load_date", "card_num")
-        .agg(F.min(order).alias("m"))
+        .agg(*aggs)
     )
-    return first.select(
+    cols = [
         "load_date",
         "card_num",
         F.col("m.t").alias("first_datetime"),
         F.when(~F.col("m.missing"), -F.col("m.neg")).alias("first_amount"),
-    )
+    ]
+    if with_text:
+        cols.append(F.when(F.col("x.present"), F.col("x.text")).alias("first_amount_text"))
+    return first.select(*cols)
 
 
 def status_bridge(statuses: DataFrame) -> DataFrame:
@@ -150,7 +166,7 @@ def mart_with_levels(
     Columns: the seven mart columns minus transaction_level, plus
     exact_level and legacy_level.
     """
-    first = first_transactions(trx, with_text=True) if with_legacy else first_amounts(trx)
+    first = first_amounts(trx, with_text=with_legacy)
     joined = first.join(status_bridge(statuses), ["load_date", "card_num"]).join(
         distinct_applications(orders), ["load_date", "card_num_md5"]
     )
