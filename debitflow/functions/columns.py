@@ -102,8 +102,8 @@ def date_from_name(name: str | Column, pattern: str) -> Column:
         F.regexp_extract(n, pattern, 3),
     )
     parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast(T.DateType())
-    # try_to_timestamp is lenient about nothing here, but a round trip guards
-    # against day overflow in any parser mode.
+    # Formatting the parsed date back must give the same text, so a parser
+    # that rolled 2024-02-30 over to March would still be caught.
     return F.when(n.rlike(pattern) & (F.date_format(parsed, "yyyy-MM-dd") == text), parsed)
 
 
