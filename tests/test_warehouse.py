@@ -76,3 +76,23 @@ def test_daily_load_fails_without_extracts(spark, sf001, scratch):
 
     with pytest.raises(MissingExtractError):
         CM.card_mart_daily_load(spark, sf001, day=dt.date(2023, 1, 1), run_dir=scratch)
+
+
+def test_daily_load_rerun_after_failure(spark, sf001, scratch):
+    # The first attempt stops after the lake write and the run-log row, as if
+    # the job had failed before publishing; the rerun finishes the work.
+    import datetime as dt
+
+    from debitflow.sinks import lake as L
+    from debitflow.sinks import warehouse as WH
+    from debitflow.sources.tables import read_table
+
+    day = CM.DAY
+    WH.clone_table(read_table(spark, sf001, "debit_cards_published"), f"{scratch}/warehouse/datamart/debit_cards")
+    L.seed_run_log(read_table(spark, sf001, "mart_load_log"), f"{scratch}/monitoring/logs_datamart")
+    counts = L.write_lake(CM.daily_rows(spark, sf001, day), f"{scratch}/lake/debit_cards", [day])
+    L.append_run_log(spark, f"{scratch}/monitoring/logs_datamart", "debit_cards", counts, dt.datetime(2024, 7, 15, 12))
+    out = CM.card_mart_daily_load(spark, sf001, run_dir=scratch)
+    assert_same_rows(out, _daily_load_sql(day.isoformat()), sf001)
+    summary = spark.read.parquet(f"{scratch}/warehouse/monitoring/logs_datamart")
+    assert summary.where(f"datamart_name = 'debit_cards' AND load_date = DATE'{day}'").count() >= 1
