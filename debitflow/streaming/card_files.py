@@ -1,6 +1,7 @@
 """Build the daily mart as each day's three extract files land.
 
-The stream watches the extracts for new (extract, file_date) pairs. A file
+The stream watches the extracts for new (extract, file_date) pairs, either
+as landed tables or as CSV files in a landing folder (landing_mart_stream). A file
 date is ready once all three extracts have it; every micro-batch builds the
 mart of the dates that became ready (each exactly as a daily run: rows whose
 file_date and load_date are that date), writes them as lake partitions and
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from debitflow.operators.mart import build_mart
 from debitflow.sinks import lake
 from debitflow.sinks.paths import table_exists
+from debitflow.sources.extracts import EXTRACT_STEMS, read_extract_csv_stream, scan_daily_csv
 from debitflow.streaming.common import run_to_end, start_batches
 
 BATCH = "batch_id"
@@ -100,3 +102,45 @@ def mart_file_stream(
 
 def built_dates(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, f"{root}/state/done", DONE).select("load_date")
+
+
+def landing_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """(extract, file_date) of the daily CSV extracts as they land in
+    `folder` (files or Spark output folders named <stem>_<YYYY-MM-DD>.csv).
+
+    Only the file path is read from each new file's rows, so the stream
+    tracks arrivals without parsing the extracts.
+    """
+    parts = []
+    for table, stem in EXTRACT_STEMS.items():
+        pattern = rf"/{stem}_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.csv(/|$)"
+        rows = read_extract_csv_stream(spark, f"{folder.rstrip('/')}/{stem}_[0-9]*.csv", table)
+        parts.append(
+            rows.select(F.col("_metadata.file_path").alias("path"))
+            .where(F.col("path").rlike(pattern))
+            .select(
+                F.lit(table).alias("extract"),
+                F.try_to_timestamp(F.regexp_extract("path", pattern, 1), F.lit("yyyy-MM-dd"))
+                .cast("date")
+                .alias("file_date"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def landing_mart_stream(
+    spark: SparkSession, folder: str, root: str, trigger: str = "available_now"
+) -> StreamingQuery:
+    """The daily mart of every file date whose three CSV extracts have
+    landed in `folder`, built once per date as the files arrive."""
+    def extracts(dates):
+        out = []
+        for table in EXTRACT_STEMS:
+            df = None
+            for d in dates:
+                one = scan_daily_csv(spark, folder, table, d)
+                df = one if df is None else df.unionByName(one)
+            out.append(df)
+        return tuple(out)
+
+    return mart_file_stream(spark, landing_arrivals(spark, folder), root, extracts, trigger)

@@ -187,3 +187,22 @@ def test_payment_stream_row_state(spark, feed_drops):
         spark.conf.set(key, before)
     assert_same_rows(keyed.read_keyed(spark, f"{root}/stage/transactions"), PP.ACCEPTED_SQL, data_dir)
     assert_same_rows(keyed.read_rejects(spark, f"{root}/stage/rejects"), PP.PAYMENT_REJECTS_SQL, data_dir)
+
+
+def test_mart_stream_over_landing_folder(spark, data_root, tmp_path):
+    from debitflow.plans.landing import export_card_extracts
+
+    data_dir = str(data_root / "sf0.01")
+    landing = str(tmp_path / "landing")
+    export_card_extracts(spark, data_dir, out_dir=landing)
+    root = str(tmp_path / "mart")
+    card_files.landing_mart_stream(spark, landing, root)
+    card_files.landing_mart_stream(spark, landing, root)
+    built = [r.load_date for r in card_files.built_dates(spark, root).collect()]
+    assert len(built) == len(set(built)) > 0
+    where = (
+        "file_date = load_date AND file_date IN (SELECT file_date FROM card_orders "
+        "INTERSECT SELECT file_date FROM card_statuses INTERSECT SELECT file_date FROM card_transactions)"
+    )
+    sql = CM.MART_SQL.format(where=where, level=CM.EXACT_LEVEL_SQL)
+    assert_same_rows(lake.read_lake(spark, f"{root}/lake/debit_cards"), sql, data_dir)
