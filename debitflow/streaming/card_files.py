@@ -63,6 +63,7 @@ def mart_batch(
         .where(F.col("n") == 3)
         .select(F.col("file_date").alias("load_date"))
     )
+    # Dates that became complete with this batch: at most a few per batch.
     ready = sorted(r["load_date"] for r in complete.join(done, "load_date", "left_anti").collect())
     if ready:
         orders, statuses, trx = extracts(ready)

@@ -137,6 +137,8 @@ def update_minutes(spark: SparkSession, accepted: DataFrame, batch_id: int, root
     )
     stored = read_deltas(spark, root)
     touched = stored.where(F.col(BATCH) == F.lit(batch_id)).select("pay_date", "window_start")
+    # The payment days this batch touched: a handful of dates, used to prune
+    # the deltas read to those day folders.
     days = [r["pay_date"] for r in touched.select("pay_date").distinct().collect()]
     updated = window_totals(
         stored.where(F.col("pay_date").isin(days)).join(touched, ["pay_date", "window_start"], "left_semi")
