@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from debitflow.config import new_run_dir
 from debitflow.operators import changes as C
+from debitflow.schemas import PAYMENT_COLUMNS
 from debitflow.sources.tables import read_table
 
 # 2024-07-15 00:00:00 as epoch milliseconds: the moment of the as-of replica.
@@ -22,6 +23,22 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.decode_events(messages(spark, data_dir))
 
 
+def change_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decodable change message as a typed event: its position in the
+    topic, the key, op, log position, commit time and the row after the
+    change (NULL fields for deletes)."""
+    ev = events(spark, data_dir)
+    return ev.select(
+        "part_no",
+        "msg_offset",
+        "transaction_id",
+        "op",
+        "lsn",
+        "ts_ms",
+        *[F.col(f"row.{c}").alias(c) for c in PAYMENT_COLUMNS if c != "transaction_id"],
+    )
+
+
 def change_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages with a value that cannot be decoded, with the reason."""
     return C.quarantine(messages(spark, data_dir))
