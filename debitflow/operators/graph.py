@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from debitflow.config import shared_root
+
 
 def bipartite_components(
     edges: DataFrame, left: str, right: str, max_rounds: int = 10_000
@@ -32,6 +34,7 @@ def bipartite_components(
     `max_rounds` only guards against a non-terminating loop; reaching it
     raises instead of returning a partial answer.
     """
+    shared_root(edges.sparkSession)  # checkpoints go to the shared folder
     e = edges.select(left, right).distinct().checkpoint()
     labels = e.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
     for _ in range(max_rounds):
