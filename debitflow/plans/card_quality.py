@@ -475,6 +475,44 @@ def mart_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def issuance_latency_daily(
+    spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END, accuracy: int = 10_000
+) -> DataFrame:
+    """Per load date: how long after the application its card was first
+    reported issued, in hours (mean, minimum, maximum exact; median and
+    90th percentile estimated with rank error at most 1/accuracy).
+
+    Applications are distinct (load_date, hash, order time); the first
+    issued time is the earliest status row exactly 'issued' for the same
+    hash on the same load date. Both sides are reduced per key before the
+    join, and the percentiles use fixed-size sketches per date.
+    """
+    orders, statuses, _ = history_extracts(spark, data_dir, start, end)
+    apps = (
+        _known(orders, "card_num_md5", "card_order_dt", "load_date")
+        .select("load_date", "card_num_md5", "card_order_dt")
+        .distinct()
+    )
+    issued = (
+        _known(statuses, "card_num", "card_num_md5", "datetime", "load_date")
+        .where(F.col("status") == F.lit(ISSUED))
+        .groupBy("load_date", "card_num_md5")
+        .agg(F.min("datetime").alias("first_issued"))
+    )
+    hours = (F.timestamp_diff("SECOND", F.col("card_order_dt"), F.col("first_issued")) / F.lit(3600.0)).cast(
+        "double"
+    )
+    latency = apps.join(issued, ["load_date", "card_num_md5"]).select("load_date", hours.alias("h"))
+    return latency.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.avg("h").alias("avg_hours"),
+        F.min("h").alias("min_hours"),
+        F.max("h").alias("max_hours"),
+        F.percentile_approx("h", 0.5, accuracy).alias("p50_hours"),
+        F.percentile_approx("h", 0.9, accuracy).alias("p90_hours"),
+    )
+
+
 def mart_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of the backfilled mart."""
     return (
@@ -799,3 +837,15 @@ FROM (SELECT load_date, count(*) AS mart_rows, count(*) FILTER (WHERE transactio
              count(*) FILTER (WHERE status_flag) AS issued_rows
       FROM ({CARD_MART_BACKFILL_SQL}) b GROUP BY load_date) d
 """
+
+# The exact columns of issuance_latency_daily, and every latency value, for tests.
+ISSUANCE_LATENCIES_SQL = f"""
+WITH apps AS (SELECT DISTINCT load_date, card_num_md5, card_order_dt FROM card_orders
+              WHERE card_num_md5 IS NOT NULL AND card_order_dt IS NOT NULL AND {RANGE_WHERE_SQL}),
+issued AS (SELECT load_date, card_num_md5, min(datetime) AS first_issued FROM card_statuses
+           WHERE status = 'выдана' AND card_num IS NOT NULL AND card_num_md5 IS NOT NULL
+             AND datetime IS NOT NULL AND {RANGE_WHERE_SQL}
+           GROUP BY load_date, card_num_md5)
+SELECT a.load_date, (epoch(i.first_issued) - epoch(a.card_order_dt)) / 3600.0 AS h
+FROM apps a JOIN issued i ON a.load_date = i.load_date AND a.card_num_md5 = i.card_num_md5
+"""
