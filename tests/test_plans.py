@@ -42,3 +42,27 @@ def test_lake_read_prunes_dates(spark, sf001, scratch):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(partition_date" in plan and "2024-07-02" in plan
     assert {r.load_date for r in df.collect()} == {days[1]}
+
+
+def test_top_merchants_limits_before_the_shuffle(spark, sf001):
+    from debitflow.plans import payments as PP
+
+    plan = _plan(PP.top_merchants(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_keyed_load_matches_on_arrival_order(spark, sf001):
+    import re
+
+    from debitflow.plans import payments as PP
+
+    plan = _plan(PP.accepted(spark, sf001))
+    joins = re.findall(r"(?:BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
+    assert joins and all("arrival_seq" in keys for keys in joins)
+
+
+def test_heavy_payers_shuffle_summaries_not_users(spark, sf001):
+    from debitflow.plans import payments as PP
+
+    plan = _plan(PP.approx_heavy_payers(spark, sf001))
+    assert "MapInPandas" in plan
