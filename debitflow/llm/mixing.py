@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from debitflow.config import shared_root
-from debitflow.llm.rows import free_name, read_corpus_table, text_key
+from debitflow.llm.rows import broadcast_if_small, free_name, read_corpus_table, text_key
 from debitflow.llm.words import WORD
 
 #: Documents of a source and length are drawn in this many steps.
@@ -110,8 +110,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...], share: float, max_epochs: f
         "whole",
         "below",
     )
-    if plan.count() <= BROADCAST_ROWS:
-        plan = F.broadcast(plan)
+    plan = broadcast_if_small(plan, BROADCAST_ROWS)
     measured = _measured(docs, names, seed)
     same = measured["source"].eqNullSafe(plan["plan_source"]) & (measured[names["length"]] == plan["plan_length"])
     copies = plan["whole"] + (measured[names["draw"]] < plan["below"]).cast("int")

@@ -301,7 +301,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, words: int = 5) ->
     first = pairs.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("pairs"))
     judged = pairs.join(first.where("pairs > 1"), "component", "left").withColumn(
         "kept", F.col("first").isNull() | (F.col("first") == order)
-    )
+    ).checkpoint()
     return remove_rows(docs, judged.where("not kept"), judged.where("kept and copies > 1"))
 
 

@@ -27,13 +27,17 @@ def free_name(frame: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def broadcast_if_small(frame: DataFrame, rows: int = 500_000) -> DataFrame:
+    """Mark a checkpointed frame of a few numbers per row for broadcasting if it has few rows."""
+    return F.broadcast(frame) if frame.count() <= rows else frame
+
+
 def remove_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame) -> DataFrame:
     """The rows of `docs` without the dropped ones, columns unchanged.
 
     `dropped` and `repeated` hold distinct (doc_id, text_key). Of rows that
-    agree in a repeated pair one stays. Only the pairs are joined to the
-    documents; where they are few, adaptive execution broadcasts them and no
-    text is shuffled.
+    agree in a repeated pair one stays. Where the pairs are few they are
+    broadcast, and no text is shuffled.
     """
     key = free_name(docs, "text_key")
     keyed = docs.withColumn(key, text_key())
@@ -42,7 +46,7 @@ def remove_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame) -> Dat
         pairs = pairs.select(F.col("doc_id").alias("pair_id"), F.col("text_key").alias("pair_key"))
         return pairs, keyed[key].eqNullSafe(pairs.pair_key) & keyed["doc_id"].eqNullSafe(pairs.pair_id)
 
-    kept = keyed.join(*matches(dropped), "left_anti")
+    kept = keyed.join(*matches(broadcast_if_small(dropped)), "left_anti")
     if not repeated.isEmpty():
         single = kept.join(*matches(repeated), "left_semi").dropDuplicates(["doc_id", key])
         kept = kept.join(*matches(repeated), "left_anti").unionByName(single)
