@@ -53,17 +53,18 @@ class IsolationForest:
         )
         levels = np.floor(np.log2(np.arange(1, nodes + 1)))
         for column, value in zip(forest.column, forest.value, strict=True):
-            pending = [(0, rows[rng.choice(len(rows), sample_size, replace=False)])]
+            pending = [(0, rng.choice(len(rows), sample_size, replace=False))]
             while pending:
-                node, part = pending.pop()
-                varied = np.flatnonzero(np.ptp(part, axis=0)) if len(part) > 1 else ()
+                node, sampled = pending.pop()
+                part = rows[sampled]
+                varied = np.flatnonzero(np.ptp(part, axis=0)) if ordinary[sampled].any() else ()
                 if levels[node] == depth or not len(varied):
                     continue
                 chosen = rng.choice(varied)
                 cut = rng.uniform(part[:, chosen].min(), part[:, chosen].max())
                 column[node], value[node] = chosen, cut
                 left = part[:, chosen] <= cut
-                pending += [(2 * node + 1, part[left]), (2 * node + 2, part[~left])]
+                pending += [(2 * node + 1, sampled[left]), (2 * node + 2, sampled[~left])]
             company = np.bincount(_leaves(column, value, rows[ordinary]), minlength=nodes)
             value[column < 0] = (levels + expected_path(company))[column < 0]
         return forest
