@@ -24,7 +24,8 @@ HIGH_VALUE_THRESHOLD = 300
 # very end of the text), since $ would also accept a trailing line break.
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
-AMOUNT_TYPE = T.DecimalType(18, 2)
+# Wide enough for amounts of 28 digits with ten decimals.
+AMOUNT_TYPE = T.DecimalType(38, 10)
 TOTAL_TYPE = T.DecimalType(28, 2)
 
 
@@ -33,7 +34,7 @@ def col(c: str | Column) -> Column:
 
 
 def parse_amount(amount: str | Column) -> Column:
-    """Raw amount text as decimal(18,2); blanks around it are ignored.
+    """Raw amount text as a decimal; blanks around it are ignored.
 
     Empty text, a decimal comma or any other text gives NULL.
     """
@@ -41,6 +42,23 @@ def parse_amount(amount: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(AMOUNT_TYPE))
 
 
+def is_amount(amount: str | Column) -> Column:
+    """Whether the text reads as a number of any length; NULL gives false."""
+    return F.coalesce(F.trim(col(amount)).rlike(DECIMAL_TEXT), F.lit(False))
+
+
+def high_value_text(amount: str | Column) -> Column:
+    """Whether the amount text is a number strictly above the threshold.
+
+    Compares the digits, so neither length nor decimals are limited.
+    """
+    t = F.trim(col(amount))
+    whole = F.regexp_extract(t, r"^[+]?0*([0-9]*)", 1)
+    limit = F.lit(str(HIGH_VALUE_THRESHOLD))
+    more = (F.length(whole) > F.length(limit)) | ((F.length(whole) == F.length(limit)) & (whole > limit))
+    return is_amount(amount) & ~t.startswith("-") & (more | ((whole == limit) & t.rlike("[.][0-9]*[1-9]")))
+
+
 def legacy_high_value(amount_text: str | Column) -> Column:
     """The original text-amount test: the integer part of the text > 300.
 
@@ -57,11 +75,6 @@ def legacy_high_value(amount_text: str | Column) -> Column:
     return F.coalesce(t.rlike(DECIMAL_TEXT) & ~t.startswith("-") & above, F.lit(False))
 
 
-def high_value(amount: str | Column) -> Column:
-    """transaction_level: strictly above the threshold; NULL gives false."""
-    return F.coalesce(col(amount) > F.lit(HIGH_VALUE_THRESHOLD), F.lit(False))
-
-
 def issued_flag(status: str | Column) -> Column:
     """status_flag: exactly the issued text, no trimming or case folding."""
     return col(status).eqNullSafe(F.lit(ISSUED))

@@ -18,6 +18,8 @@ from debitflow.functions.columns import ISSUED, NOT_ISSUED, midnight
 from debitflow.functions.draws import choice, digits, draw, uniform_amount, uniform_int, uuid_text
 
 SECONDS_PER_DAY = 86_400
+# Rows that one task generates at a time.
+BLOCK_ROWS = 10_000
 
 
 def _at(day: F.Column, days_back: F.Column, second: F.Column) -> F.Column:
@@ -25,6 +27,21 @@ def _at(day: F.Column, days_back: F.Column, second: F.Column) -> F.Column:
     return F.timestamp_add("SECOND", second - days_back * F.lit(SECONDS_PER_DAY), midnight(day))
 
 
+def _numbered_rows(days: DataFrame, name: str) -> DataFrame:
+    """A row for each of a day's `rows`, numbered from 1 and spread over all tasks.
+
+    Days are cut into blocks first, so one very large day is neither built in
+    one task nor held as one array.
+    """
+    last_block = F.expr(f"(rows - 1) div {BLOCK_ROWS}")
+    blocks = days.where("rows > 0").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
+    first = F.col("block") * BLOCK_ROWS + 1
+    numbers = F.sequence(first, F.least(F.col("rows").cast("long"), first + BLOCK_ROWS - 1))
+    # A stated number of partitions: adaptive execution would join these few, still small rows.
+    tasks = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(tasks, "load_date", "block").select("load_date", "rows", F.explode(numbers).alias(name))
+
+
 def generate_cards(days: DataFrame, seed: int) -> DataFrame:
     """Applications for each (load_date, rows) of `days`.
 
@@ -33,7 +50,7 @@ def generate_cards(days: DataFrame, seed: int) -> DataFrame:
     cookie (session_100000-999999), load_date, file_date, and the row's
     index `i` within its day.
     """
-    rows = days.select("load_date", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("i"))
+    rows = _numbered_rows(days, "i")
     ids = [F.col("load_date"), F.col("i")]
     card_num = digits(seed, "card_num", ids)
     return rows.select(
@@ -55,9 +72,7 @@ def generate_cards(days: DataFrame, seed: int) -> DataFrame:
 def generate_statuses(cards: DataFrame, days: DataFrame, seed: int) -> DataFrame:
     """One status per row index of each day: issued ones take a card of the
     day drawn with replacement; the others get a fresh number."""
-    rows = days.select(
-        "load_date", "rows", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("j")
-    )
+    rows = _numbered_rows(days, "j")
     ids = [F.col("load_date"), F.col("j")]
     picks = rows.select(
         "load_date",

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debitflow.functions.columns import (
-    high_value,
+    high_value_text,
     issued_flag,
     legacy_high_value,
     parse_amount,
@@ -93,23 +93,21 @@ def _epoch() -> F.Column:
 
 
 def first_amounts(trx: DataFrame, with_text: bool = False) -> DataFrame:
-    """Per (load_date, card_num): the earliest time and the largest parsed
-    amount at it (NULL if none parses), in a single aggregation; with
+    """Per (load_date, card_num): the earliest time and whether the largest
+    amount at it is of high value, in a single aggregation; with
     `with_text`, also the greatest raw amount text at it (NULL texts
     ignored).
 
-    The smallest (time, amount missing, negated amount) triple is the
-    earliest time with, among rows tied at it, a parsed amount preferred and
-    the largest one first. Text cannot be negated, so for the text the
+    The smallest (time, not of high value) pair is the earliest time with,
+    among rows tied at it, a high value preferred. For the text the
     largest (time before the epoch in microseconds, text present, text)
     triple is taken instead, which orders by time ascending and text
     descending. Only per-task partial extremes per card are shuffled, never
     one row per transaction time.
     """
-    amount = parse_amount("amount")
     ts = F.col("transaction_datetime")
     aggs = [
-        F.min(F.struct(ts.alias("t"), amount.isNull().alias("missing"), (-amount).alias("neg"))).alias("m")
+        F.min(F.struct(ts.alias("t"), (~high_value_text("amount")).alias("low"))).alias("m")
     ]
     if with_text:
         before_epoch = F.timestamp_diff("MICROSECOND", ts, _epoch())
@@ -129,7 +127,7 @@ def first_amounts(trx: DataFrame, with_text: bool = False) -> DataFrame:
         "load_date",
         "card_num",
         F.col("m.t").alias("first_datetime"),
-        F.when(~F.col("m.missing"), -F.col("m.neg")).alias("first_amount"),
+        (~F.col("m.low")).alias("first_high_value"),
     ]
     if with_text:
         cols.append(F.when(F.col("x.present"), F.col("x.text")).alias("first_amount_text"))
@@ -176,7 +174,7 @@ def mart_with_levels(
         "card_num",
         "cookie",
         "url",
-        high_value("first_amount").alias("exact_level"),
+        F.col("first_high_value").alias("exact_level"),
         (legacy_high_value("first_amount_text") if with_legacy else F.lit(None).cast("boolean")).alias(
             "legacy_level"
         ),

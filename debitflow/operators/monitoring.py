@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,3 +35,21 @@ def monitoring_drift(log: DataFrame) -> DataFrame:
         F.max(F.struct("created_at", "total_rows"))["total_rows"].alias("latest_rows"),
     )
     return stats.where(F.col("distinct_counts") >= 2)
+
+
+def missing_loads(log: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which a mart was not loaded.
+
+    Every mart is due each day from its own first load date to the latest load
+    date of the whole log. Gaps lie between one load date of a mart and its
+    next, or the day after the latest date, so no calendar is built.
+    """
+    loaded = log.select("datamart_name", "load_date").distinct()
+    latest = log.agg(F.max("load_date").alias("latest"))  # one row
+    days = Window.partitionBy("datamart_name").orderBy("load_date")  # a row per day of a mart
+    following = loaded.join(F.broadcast(latest)).select(
+        "datamart_name",
+        F.date_add("load_date", 1).alias("gap_start"),
+        F.date_sub(F.coalesce(F.lead("load_date").over(days), F.date_add("latest", 1)), 1).alias("gap_end"),
+    )
+    return following.where("gap_end >= gap_start").withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)

@@ -13,6 +13,7 @@ from debitflow.functions.columns import date_range
 from debitflow.operators import mart as M
 from debitflow.operators.monitoring import monitoring_summary
 from debitflow.sinks import lake, warehouse
+from debitflow.sinks.paths import is_complete
 from debitflow.sources.extracts import read_daily_extracts, scan_daily_csv
 from debitflow.sources.tables import read_table
 
@@ -134,8 +135,10 @@ def card_mart_daily_load(
     run_dir = run_dir or new_run_dir(spark, "card-mart-daily-load")
     wh_path = f"{run_dir}/warehouse/datamart/debit_cards"
     log_path = f"{run_dir}/monitoring/logs_datamart"
-    if not warehouse.table_exists(spark, wh_path):
+    # Each copy counts only once it is complete; an interrupted one is made anew.
+    if not is_complete(spark, wh_path):
         warehouse.clone_table(read_table(spark, data_dir, "debit_cards_published"), wh_path)
+    if not is_complete(spark, log_path):
         lake.seed_run_log(read_table(spark, data_dir, "mart_load_log"), log_path)
     daily_load(spark, data_dir, day, now, run_dir)
     return warehouse.read_table(spark, wh_path)
@@ -150,7 +153,7 @@ def daily_load(
     wh_path = f"{run_dir}/warehouse/datamart/debit_cards"
     rows = daily_rows(spark, data_dir, day)
     counts = lake.write_lake(rows, lake_root, [day])
-    lake.append_run_log(spark, log_path, DATAMART_NAME, counts, now)
+    lake.append_run_log(spark, log_path, DATAMART_NAME, counts, now, once=True)
     published = lake.read_lake(spark, lake_root, [day])
     warehouse.publish_incremental(spark, published, wh_path)
     summary = monitoring_summary(lake.read_run_log(spark, log_path))
@@ -186,7 +189,7 @@ def mart_card_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
 # extract rows; `{level}` is the high-value rule.
 AMOUNT_SQL = (
     "CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') "
-    "THEN TRY_CAST(trim({c}) AS DECIMAL(18,2)) END"
+    "THEN TRY_CAST(trim({c}) AS DECIMAL(38,10)) END"
 )
 EXACT_LEVEL_SQL = "coalesce(amount_value > 300, false)"
 LEGACY_LEVEL_SQL = (

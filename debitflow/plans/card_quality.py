@@ -22,6 +22,7 @@ from debitflow.functions.columns import (
     is_card_number,
     is_md5_hex,
     midnight,
+    is_amount,
     parse_amount,
     year_month,
 )
@@ -61,7 +62,7 @@ def card_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     amount = parse_amount("amount")
     return trx.groupBy("load_date", "card_num").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.count(amount).alias("valued_transactions"),
+        F.count_if(is_amount("amount")).alias("valued_transactions"),
         F.sum(amount).cast(TOTAL_TYPE).alias("amount_total"),
         F.min("transaction_datetime").alias("first_datetime"),
         F.max("transaction_datetime").alias("last_datetime"),
@@ -132,7 +133,7 @@ def transaction_check(trx: DataFrame) -> DataFrame:
         .when(~is_card_number("card_num"), "bad_card_num")
         .when(F.col("load_date").isNull(), "null_load_date")
         .when(ts.isNull(), "null_time")
-        .when(parse_amount("amount").isNull(), "bad_amount")
+        .when(~is_amount("amount"), "bad_amount")
         .when(ts > midnight("load_date"), "after_load_date")
     )
     return trx.withColumn("reason", reason)
@@ -475,9 +476,7 @@ def mart_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def issuance_latency_daily(
-    spark: SparkSession, data_dir: str, start: dt.date = START, end: dt.date = END, accuracy: int = 10_000
-) -> DataFrame:
+def issuance_latency_daily(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per load date: how long after the application its card was first
     reported issued, in hours (mean, minimum, maximum exact; median and
     90th percentile estimated with rank error at most 1/accuracy).
@@ -487,7 +486,7 @@ def issuance_latency_daily(
     hash on the same load date. Both sides are reduced per key before the
     join, and the percentiles use fixed-size sketches per date.
     """
-    orders, statuses, _ = history_extracts(spark, data_dir, start, end)
+    orders, statuses = (read_table(spark, data_dir, name) for name in ("card_orders", "card_statuses"))
     apps = (
         _known(orders, "card_num_md5", "card_order_dt", "load_date")
         .select("load_date", "card_num_md5", "card_order_dt")
@@ -839,12 +838,12 @@ FROM (SELECT load_date, count(*) AS mart_rows, count(*) FILTER (WHERE transactio
 """
 
 # The exact columns of issuance_latency_daily, and every latency value, for tests.
-ISSUANCE_LATENCIES_SQL = f"""
+ISSUANCE_LATENCIES_SQL = """
 WITH apps AS (SELECT DISTINCT load_date, card_num_md5, card_order_dt FROM card_orders
-              WHERE card_num_md5 IS NOT NULL AND card_order_dt IS NOT NULL AND {RANGE_WHERE_SQL}),
+              WHERE card_num_md5 IS NOT NULL AND card_order_dt IS NOT NULL AND load_date IS NOT NULL),
 issued AS (SELECT load_date, card_num_md5, min(datetime) AS first_issued FROM card_statuses
            WHERE status = 'выдана' AND card_num IS NOT NULL AND card_num_md5 IS NOT NULL
-             AND datetime IS NOT NULL AND {RANGE_WHERE_SQL}
+             AND datetime IS NOT NULL AND load_date IS NOT NULL
            GROUP BY load_date, card_num_md5)
 SELECT a.load_date, (epoch(i.first_issued) - epoch(a.card_order_dt)) / 3600.0 AS h
 FROM apps a JOIN issued i ON a.load_date = i.load_date AND a.card_num_md5 = i.card_num_md5

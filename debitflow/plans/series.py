@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from debitflow.config import new_run_dir
 from debitflow.functions.columns import year_month
+from debitflow.operators.series import hourly_series
 from debitflow.schemas import NAME_SERIES
-from debitflow.sinks.warehouse import replace_table
+from debitflow.sinks.paths import is_complete
+from debitflow.sinks.warehouse import rebalanced, replace_table
 from debitflow.sources.tables import read_table
 
 
@@ -33,6 +37,25 @@ def series_month_layout(spark: SparkSession, data_dir: str, run_dir: str | None
     )
 
 
+def hourly_series_insert(
+    spark: SparkSession, data_dir: str, now: dt.datetime = dt.datetime(2024, 8, 1, 12, 30), run_dir: str | None = None
+) -> DataFrame:
+    """The daily insert into the raw series table; returns the table afterwards.
+
+    A run folder without the table starts it as a copy of `name_series`. The
+    insert adds one row per hour back from `now` for each of five names; rows
+    that exist already are added again. The table is partitioned by month and
+    sorted by (id, dt).
+    """
+    path = f"{run_dir or new_run_dir(spark, 'series-insert')}/raw/my_table"
+    if not is_complete(spark, path):
+        rows = read_table(spark, data_dir, "name_series").withColumn("year_month", year_month("dt"))
+        replace_table(rows, path, partition_by=["year_month"], sort_by=["id", "dt"])
+    new = hourly_series(spark, now).withColumn("year_month", year_month("dt"))
+    rebalanced(new, ["year_month"], ["id", "dt"]).write.mode("append").partitionBy("year_month").parquet(path)
+    return spark.read.schema(NAME_SERIES).parquet(path).select(*NAME_SERIES.fieldNames())
+
+
 def series_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (id, name, dt) rows of the series with their copy counts."""
     return read_table(spark, data_dir, "name_series").groupBy("id", "name", "dt").agg(
@@ -48,3 +71,10 @@ FROM name_series GROUP BY 1
 """
 
 SERIES_DISTINCT_ROWS_SQL = "SELECT id, name, dt, count(*) AS copies FROM name_series GROUP BY id, name, dt"
+
+HOURLY_SERIES_INSERT_SQL = """
+SELECT id, name, dt FROM name_series
+UNION ALL
+SELECT i, n, CAST(TIMESTAMP '2024-08-01 12:00:00' - to_hours(i) AS DATE)
+FROM range(1000) h(i), (VALUES ('Alice'), ('Bob'), ('Charlie'), ('David'), ('Eve')) v(n)
+"""

@@ -11,3 +11,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the dataset folder has been committed as a whole."""
+    return table_exists(spark, f"{path}/_SUCCESS")

@@ -9,7 +9,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from debitflow.functions.columns import date_from_name, legacy_high_value, parse_amount
+from debitflow.functions.columns import date_from_name, high_value_text, legacy_high_value, parse_amount
 
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
 
@@ -21,8 +21,8 @@ def py_amount(text):
     if not NUMBER.fullmatch(t):
         return None
     with decimal.localcontext(decimal.Context(prec=100)):
-        d = decimal.Decimal(t).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
-    return d if abs(d) < decimal.Decimal(10) ** 16 else None
+        d = decimal.Decimal(t).quantize(decimal.Decimal("1e-10"), rounding=decimal.ROUND_HALF_UP)
+    return d if abs(d) < decimal.Decimal(10) ** 28 else None
 
 
 def py_legacy(text):
@@ -61,3 +61,10 @@ def test_dates_in_names(spark):
     df = spark.createDataFrame([(n,) for n in names], "file_name string")
     got = [r[0] for r in df.select(date_from_name("file_name", pattern)).collect()]
     assert [d.isoformat() if d else None for d in got] == ["2024-07-01", None, None, None, "2024-02-29"]
+
+
+def test_high_value_compares_amounts_in_full(spark):
+    above = ["300.004", "99999999999999999999", " 301 ", "+0300.00000000000001", "1" * 60]
+    not_above = ["300", "300.000", "0299.999", "-301", "3.01", ".5", "300,01", "", None, "3e5"]
+    rows = spark.createDataFrame([(t,) for t in above + not_above], "amount string")
+    assert [r[0] for r in rows.select(high_value_text("amount")).collect()] == [True] * len(above) + [False] * len(not_above)

@@ -104,3 +104,11 @@ def test_history_csv(spark, scratch):
     got = scan_history_csv(spark, path, "card_transactions", dt.date(2024, 7, 1), dt.date(2024, 7, 2)).collect()
     assert sorted(r.card_num for r in got) == ["0000000000000001", "0000000000000002"]
     assert all(r.file_date == r.load_date for r in got)
+
+
+def test_one_large_day_is_spread_over_tasks(spark):
+    days = spark.createDataFrame([(dt.date(2024, 7, 1), 100_000)], "load_date date, rows bigint")
+    cards = G.generate_cards(days, 3)
+    sizes = [r[1] for r in cards.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) <= 60_000
+    assert cards.select("i").distinct().count() == 100_000

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from debitflow.plans import card_mart as CM
+from debitflow.plans import series as S
 from debitflow.plans import warehouse as W
 from debitflow.sinks.lake import read_run_log
 from oracle import assert_same_rows, duckdb_rows
@@ -15,6 +16,8 @@ CASES = {
     "run_log_append": (W.run_log_append, W.RUN_LOG_APPEND_SQL),
     "monitoring_summary": (W.monitoring_summary, W.MONITORING_SUMMARY_SQL),
     "monitoring_drift": (W.monitoring_drift, W.MONITORING_DRIFT_SQL),
+    "monitoring_missing_loads": (W.monitoring_missing_loads, W.MONITORING_MISSING_LOADS_SQL),
+    "hourly_series_insert": (S.hourly_series_insert, S.HOURLY_SERIES_INSERT_SQL),
     "mart_count_reconciliation": (W.mart_count_reconciliation, W.MART_COUNT_RECONCILIATION_SQL),
     "warehouse_duplicate_check": (W.warehouse_duplicate_check, W.WAREHOUSE_DUPLICATE_CHECK_SQL),
 }
@@ -56,7 +59,7 @@ def test_daily_load_publishes_new_day_once(spark, sf001, scratch):
     assert again.count() == n
     log = read_run_log(spark, f"{scratch}/monitoring/logs_datamart")
     _, seeded = duckdb_rows("SELECT count(*) FROM mart_load_log", sf001)
-    assert log.count() == seeded[0][0] + 2
+    assert log.count() == seeded[0][0] + 1
 
 
 def test_daily_load_keeps_published_day(spark, sf001, scratch):
@@ -78,6 +81,19 @@ def test_daily_load_fails_without_extracts(spark, sf001, scratch):
         CM.card_mart_daily_load(spark, sf001, day=dt.date(2023, 1, 1), run_dir=scratch)
 
 
+def test_daily_load_after_interrupted_copies(spark, sf001, scratch):
+    # Part files without a commit, as an interrupted copy leaves them.
+    wh, log = f"{scratch}/warehouse/datamart/debit_cards", f"{scratch}/monitoring/logs_datamart"
+    half = spark.read.parquet(f"{sf001}/debit_cards_published.parquet").limit(5)
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    half.selectExpr("*", "202407 as year_month").write.options(**options).partitionBy("year_month", "load_date").parquet(wh)
+    spark.read.parquet(f"{sf001}/mart_load_log.parquet").limit(3).write.options(**options).csv(log)
+    out = CM.card_mart_daily_load(spark, sf001, run_dir=scratch)
+    assert_same_rows(out, _daily_load_sql("2024-07-15"), sf001)
+    _, seeded = duckdb_rows("SELECT count(*) FROM mart_load_log", sf001)
+    assert read_run_log(spark, log).count() == seeded[0][0] + 1
+
+
 def test_daily_load_rerun_after_failure(spark, sf001, scratch):
     # The first attempt stops after the lake write and the run-log row, as if
     # the job had failed before publishing; the rerun finishes the work.
