@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their token ids (packed as unsigned 32-bit integers)."""
-    return tokenise(docs, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))).drop("decoded")
+    return tokenise(docs, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
 
 
 STAGES = [

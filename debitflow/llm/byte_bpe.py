@@ -29,7 +29,9 @@ from debitflow.llm.rows import free_name, read_corpus_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encoded words and token pairs that a worker remembers; memory, not results, depends on it.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
+#: Rows encoded before they are passed on.
+SLICE_ROWS = 500
 NEVER = sys.maxsize
 
 
@@ -216,25 +218,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def tokenise(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add the columns n_tokens, token_ids (packed, 32 bits each) and decoded (bytes)."""
-    names = [free_name(docs, name) for name in ("n_tokens", "token_ids", "decoded")]
+def tokenise(docs: DataFrame, ranks: dict[bytes, int], decode: bool = False) -> DataFrame:
+    """Add the columns n_tokens, token_ids (packed, 32 bits each) and, if asked, decoded (bytes)."""
+    names = [free_name(docs, name) for name in ("n_tokens", "token_ids", "decoded")[: 2 + decode]]
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # one vocabulary, a few megabytes
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(shared.value)
-        for batch in batches:
+        for batch in (whole.slice(at, SLICE_ROWS) for whole in batches for at in range(0, whole.num_rows, SLICE_ROWS)):
             texts = batch.column(batch.schema.get_field_index("text"))
             ids = [encoder.encode(text.as_py() or "") for text in texts]
             new = [
                 pa.array([len(one) // 4 for one in ids], pa.int64()),
                 pa.array(ids, pa.binary()),
-                pa.array(map(encoder.decode, ids), pa.binary()),
             ]
+            if decode:
+                new.append(pa.array(map(encoder.decode, ids), pa.binary()))
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *names])
 
-    kinds = (T.LongType(), T.BinaryType(), T.BinaryType())
-    added = [T.StructField(name, kind) for name, kind in zip(names, kinds, strict=True)]
+    added = [T.StructField(name, T.BinaryType() if at else T.LongType()) for at, name in enumerate(names)]
     return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *added]))
 
 
@@ -243,7 +245,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     A NULL or empty text has no tokens.
     """
-    return tokenise(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ranks).select(
+    return tokenise(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ranks, decode=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
