@@ -101,9 +101,8 @@ def attach_first_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its card's first time on the same load date.
 
     The first times come from an aggregate combined map-side; the join back
-    is a large table against one row per card, where adaptive execution
-    splits the partition of a card holding a large share of all rows into
-    several tasks (skew-join handling, on by default).
+    is a large table against one row per card. All rows of one card and date
+    meet in one task.
     """
     trx = _known(
         read_table(spark, data_dir, "card_transactions"),
