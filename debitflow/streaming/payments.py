@@ -7,10 +7,9 @@ batch is replayed.
 
 Two ways to know which keys are already stored:
   * key_check='table' (default): each batch's keys are anti-joined with the
-    table's stored keys. Only the key column is scanned and the batch side
-    is small (adaptive execution broadcasts it after measuring it), so this
-    is a scan and a hash probe, no shuffle of the table; it also honours
-    rows loaded into the table by other means.
+    table's stored keys. Only the key column is read, but every batch
+    shuffles all stored keys; it also honours rows loaded into the table by
+    other means.
   * key_check='state': accepted keys are remembered in the stream's
     checkpointed state store (see key_state), so a batch costs work in
     proportion to its own rows however large the table grows, at the price
