@@ -100,7 +100,7 @@ def first_amounts(trx: DataFrame, with_text: bool = False) -> DataFrame:
 
     The smallest (time, not of high value) pair is the earliest time with,
     among rows tied at it, a high value preferred. For the text the
-    largest (time before the epoch in microseconds, text present, text)
+    largest (time before the epoch, text present, text)
     triple is taken instead, which orders by time ascending and text
     descending. Only per-task partial extremes per card are shuffled, never
     one row per transaction time.
@@ -110,7 +110,7 @@ def first_amounts(trx: DataFrame, with_text: bool = False) -> DataFrame:
         F.min(F.struct(ts.alias("t"), (~high_value_text("amount")).alias("low"))).alias("m")
     ]
     if with_text:
-        before_epoch = F.timestamp_diff("MICROSECOND", ts, _epoch())
+        before_epoch = _epoch() - ts  # the same in every session time zone
         aggs.append(
             F.max(
                 F.struct(

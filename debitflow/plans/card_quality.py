@@ -100,9 +100,10 @@ def card_history_lookup(spark: SparkSession, data_dir: str, card_num: str = LOOK
 def attach_first_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its card's first time on the same load date.
 
-    The first times come from an aggregate combined map-side; the join back
-    is a large table against one row per card. All rows of one card and date
-    meet in one task.
+    The first times come from an aggregate combined map-side and are stored
+    before the join back. Joined straight from the aggregate, all rows of a
+    busy card would meet in one task; against a stored table, adaptive
+    execution is free to broadcast the first times or to split that card.
     """
     trx = _known(
         read_table(spark, data_dir, "card_transactions"),
@@ -110,10 +111,11 @@ def attach_first_time(spark: SparkSession, data_dir: str) -> DataFrame:
         "transaction_datetime",
         "load_date",
     )
-    firsts = trx.groupBy("load_date", "card_num").agg(
+    path = new_run_dir(spark, "first-times")
+    trx.groupBy("load_date", "card_num").agg(
         F.min("transaction_datetime").alias("first_datetime")
-    )
-    return trx.join(firsts, ["load_date", "card_num"]).select(
+    ).write.parquet(path)
+    return trx.join(spark.read.parquet(path), ["load_date", "card_num"]).select(
         "card_num",
         "amount",
         "transaction_datetime",

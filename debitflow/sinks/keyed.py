@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from debitflow.operators.payments import split_feed
+from debitflow.operators.payments import reject_reason, split_feed
 from debitflow.schemas import PAYMENT, PAYMENT_COLUMNS
 from debitflow.sinks.paths import table_exists
 
 BATCH_COLUMN = "load_batch"
+# At most this many keys, of up to 255 characters each, are broadcast.
+BROADCAST_KEYS = 200_000
 REJECTS = T.StructType(
     [
         T.StructField("arrival_seq", T.LongType()),
@@ -42,6 +44,17 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType = PAYMENT, w
     return df if with_batch else df.select(*schema.fieldNames())
 
 
+def stored_keys_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keys of a batch that are stored already.
+
+    `batch` holds distinct keys. Up to BROADCAST_KEYS of them are sent to the
+    tasks that read the stored keys, which then stay where they are; a larger
+    batch is joined through a shuffle.
+    """
+    few = batch.count() <= BROADCAST_KEYS
+    return stored.select("transaction_id").join(F.broadcast(batch) if few else batch, "transaction_id", "left_semi")
+
+
 def insert_unique(
     spark: SparkSession, batch: DataFrame, table_path: str, rejects_path: str, batch_id: int
 ) -> None:
@@ -53,7 +66,9 @@ def insert_unique(
     """
     ensure_keyed_table(spark, table_path)
     stored = read_keyed(spark, table_path, with_batch=True).where(F.col(BATCH_COLUMN) != F.lit(batch_id))
-    accepted, rejected = split_feed(batch, stored.select("transaction_id"))
+    keys = batch.where(reject_reason().isNull()).select("transaction_id").distinct().persist()
+    held = stored_keys_of(keys, stored).persist()
+    accepted, rejected = split_feed(batch, held)
     tag = F.lit(batch_id).cast("long").alias(BATCH_COLUMN)
     (
         rejected.select(*REJECTS.fieldNames(), tag)
@@ -69,6 +84,8 @@ def insert_unique(
         .partitionBy(BATCH_COLUMN)
         .parquet(table_path)
     )
+    held.unpersist()
+    keys.unpersist()
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:

@@ -6,10 +6,10 @@ outputs are written as partition load_batch=<batch id> and replaced if the
 batch is replayed.
 
 Two ways to know which keys are already stored:
-  * key_check='table' (default): each batch's keys are anti-joined with the
-    table's stored keys. Only the key column is read, but every batch
-    shuffles all stored keys; it also honours rows loaded into the table by
-    other means.
+  * key_check='table' (default): each batch's keys are looked up in the
+    table. Every batch reads the stored key column, but does not shuffle it
+    unless the batch itself is large; it also honours rows loaded into the
+    table by other means.
   * key_check='state': accepted keys are remembered in the stream's
     checkpointed state store (see key_state), so a batch costs work in
     proportion to its own rows however large the table grows, at the price
@@ -117,10 +117,10 @@ def ingest_payments(
 
 def update_minutes(spark: SparkSession, accepted: DataFrame, batch_id: int, root: str) -> None:
     """Add one batch's accepted payments to the per-minute totals."""
-    window = F.date_trunc("minute", "timestamp").cast(T.TimestampNTZType())
     deltas = (
         accepted.where(F.col("timestamp").isNotNull())
-        .groupBy(window.alias("window_start"))
+        .withColumn("minute", F.window("timestamp", "1 minute"))  # keeps zoneless times zoneless
+        .groupBy(F.col("minute.start").alias("window_start"))
         .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(TOTAL_TYPE).alias("amount_total"))
         .withColumn("pay_date", F.to_date("window_start"))
         .withColumn(BATCH, F.lit(batch_id).cast("long"))

@@ -66,3 +66,26 @@ def test_heavy_payers_shuffle_summaries_not_users(spark, sf001):
 
     plan = _plan(PP.approx_heavy_payers(spark, sf001))
     assert "MapInPandas" in plan
+
+
+def test_small_batch_leaves_stored_keys_in_place(spark):
+    from debitflow.sinks import keyed
+
+    stored = spark.range(1000).selectExpr("string(id) AS transaction_id")
+    batch = spark.createDataFrame([("7",), ("x",)], "transaction_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = keyed.stored_keys_of(batch, stored)
+        assert "hashpartitioning" not in _plan(found)
+        assert [r.transaction_id for r in found.collect()] == ["7"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_first_times_are_stored_before_the_join(spark, sf001):
+    from debitflow.plans import card_quality as CQ
+
+    plan = _plan(CQ.attach_first_time(spark, sf001))
+    # An aggregate between the shuffle and the join would keep a busy card in one task.
+    assert "Aggregate" not in plan
