@@ -7,6 +7,7 @@ import pytest
 from debitflow.plans import card_mart as CM
 from debitflow.plans import series as S
 from debitflow.plans import warehouse as W
+from debitflow.sinks import warehouse
 from debitflow.sinks.lake import read_run_log
 from oracle import assert_same_rows, duckdb_rows
 
@@ -112,3 +113,21 @@ def test_daily_load_rerun_after_failure(spark, sf001, scratch):
     assert_same_rows(out, _daily_load_sql(day.isoformat()), sf001)
     summary = spark.read.parquet(f"{scratch}/warehouse/monitoring/logs_datamart")
     assert summary.where(f"datamart_name = 'debit_cards' AND load_date = DATE'{day}'").count() >= 1
+
+
+def test_publish_completes_a_date_cut_short(spark, sf001, scratch, monkeypatch):
+    path, rows, clustered = f"{scratch}/mart", CM.daily_rows(spark, sf001), warehouse.clustered
+
+    def cut_short(df):
+        clustered(df.limit(1)).write.mode("append").partitionBy(*warehouse.MART_PARTITIONS).parquet(path)
+        raise RuntimeError("stopped while committing")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, "clustered", cut_short)
+        with pytest.raises(RuntimeError):
+            warehouse.publish_incremental(spark, rows, path)
+    assert warehouse.read_table(spark, path).count() == 1
+    for _ in range(2):
+        warehouse.publish_incremental(spark, rows, path)
+        assert warehouse.read_table(spark, path).exceptAll(rows).count() == 0
+        assert warehouse.read_table(spark, path).count() == rows.count() > 1
