@@ -9,8 +9,9 @@ form components. The work grows with the documents and their real copies:
    64 smallest: similar sets share none of them with a probability below
    4**-64).
 2. Inverted lists of these members, spread over all tasks, find sets that may
-   be similar: a 256-bit parity sketch of the members travels with each entry,
-   and entries of one list are joined only if their sketches are near. Members
+   be similar: a 256-bit sketch of the complete set travels with each entry, and
+   entries of one list are joined only if their sketches are near. Similar sets
+   of any two sizes have sketches further apart as rarely as keys collide. Members
    that very many sets have, such as those of passages found everywhere, are
    left out for sets that have enough others.
 3. The groups found are searched exactly on the complete sets (see
@@ -21,6 +22,7 @@ form components. The work grows with the documents and their real copies:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +36,19 @@ from debitflow.llm.rows import read_corpus_table, remove_rows, text_key
 from debitflow.llm.words import mix64, run_hashes
 
 SMALLEST = 64
-#: Greatest sketch distance of similar sets: five standard deviations above the mean.
-NEAR_BITS = 46
+SKETCH_BITS = 256
 #: In a list with this many unlike entries, entries this close stand for each other.
 MANY_LEADERS, SAME_BITS = 2048, 20
 COMMON_SLOTS = 1 << 16
 #: Word runs that one task searches at a time.
 BLOCK_RUNS = 4_000_000
 
+#: Each bit of a sketch orders the members in its own way.
+_draw = np.random.default_rng(20240702)
+_FACTORS = _draw.integers(0, 1 << 31, SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_OFFSETS = _draw.integers(0, 1 << 32, SKETCH_BITS, dtype=np.uint32)
+_PLACES = np.arange(SKETCH_BITS, dtype=np.uint64) << np.uint64(32)
+
 
 def _run_set(text: bytes | None, words: int) -> np.ndarray:
     return np.unique(run_hashes((text or b"").lower(), words)[1])
@@ -56,9 +63,30 @@ def _set_key(members: np.ndarray) -> int:
 
 
 def _sketch(members: np.ndarray) -> np.ndarray:
-    """256 parities; two sketches differ in about as many bits as the sets in members."""
-    counts = np.bincount((members >> np.uint64(16)).astype(np.int64) & 255, minlength=256)
-    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+    """256 bits, each a hash of the member that comes first in the bit's own order.
+
+    Two sets have the same first member with a probability equal to their Jaccard
+    similarity, whatever their sizes; otherwise half of the bits differ.
+    """
+    first = np.full(SKETCH_BITS, (1 << 32) - 1, np.uint32)
+    values = (members >> np.uint64(32)).astype(np.uint32)
+    for start in range(0, len(values), 128):  # small blocks stay in the processor's cache
+        ranks = values[start : start + 128, None] * _FACTORS
+        ranks += _OFFSETS
+        np.minimum(first, ranks.min(axis=0), out=first)
+    return np.packbits((mix64(_PLACES | first) & np.uint64(1)).astype(bool)).view(np.int64)
+
+
+def _near_bits(percent: int) -> int:
+    """The distance that sketches of similar sets exceed with a probability of at most 2**-64."""
+    differs = (100 - percent) / 200
+    bits, beyond = SKETCH_BITS, 0.0
+    while bits > 0:
+        beyond += comb(SKETCH_BITS, bits) * differs**bits * (1 - differs) ** (SKETCH_BITS - bits)
+        if beyond > 2**-64:
+            break
+        bits -= 1
+    return bits
 
 
 def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -71,7 +99,7 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(len(members))
                 keys.append(_set_key(members))
                 smallest.append(members[: min(needed, SMALLEST)].view(np.int64))
-                sketches.append(_sketch(members[:SMALLEST]))
+                sketches.append(_sketch(members))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -143,7 +171,8 @@ class _ListJoiner:
     enough pairs to connect what is near, never all pairs.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, near_bits: int) -> None:
+        self.near_bits = near_bits
         self.keys, self.part = np.empty(16, np.int64), np.empty(16, np.int64)
         self.sketches, self.n = np.empty((16, 4), np.int64), 0
 
@@ -151,7 +180,7 @@ class _ListJoiner:
         n = self.n
         bits = np.bitwise_count((self.sketches[:n] ^ sketch).view(np.uint64)).sum(axis=1)
         same = SAME_BITS if n > MANY_LEADERS else 0
-        near = np.flatnonzero(bits <= NEAR_BITS + same)
+        near = np.flatnonzero(bits <= self.near_bits + same)
         joined, first = np.unique(self.part[near], return_index=True)
         pairs.extend((key, int(self.keys[near[i]])) for i in first)
         if len(joined) > 1:
@@ -165,7 +194,7 @@ class _ListJoiner:
         self.n += 1
 
 
-def _possible_links(entries: DataFrame) -> DataFrame:
+def _possible_links(entries: DataFrame, near_bits: int) -> DataFrame:
     """Pairs (a, b) of sets that connect all sets which may be similar."""
 
     def join_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +217,7 @@ def _possible_links(entries: DataFrame) -> DataFrame:
                         waiting = (key[i], sketches[i])
                         continue
                     if joiner is None:
-                        joiner = _ListJoiner()
+                        joiner = _ListJoiner(near_bits)
                         joiner.add(int(waiting[0]), waiting[1], pairs)
                     joiner.add(int(key[i]), sketches[i], pairs)
             found = np.array(pairs, np.int64).reshape(-1, 2)
@@ -267,7 +296,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> Dat
         .select("set_key", "one.*")
     )
     entries = _list_entries(sets.select("set_key", "smallest", "sketch"), _common_slots(sets))
-    groups = components(_possible_links(entries))
+    groups = components(_possible_links(entries, _near_bits(percent)))
     links = components(_search_groups(docs, sets.select("set_key", "text_key", "n_runs"), groups, words, percent))
     labelled = rows.join(links, rows.set_key == links.node, "left").select(
         "doc_id",

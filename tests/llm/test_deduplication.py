@@ -71,6 +71,29 @@ def test_large_groups_are_searched_in_blocks(make_docs, monkeypatch):
     assert Counter(map(tuple, found)) == expected_components(rows)
 
 
+def test_long_texts_are_linked_with_copies_cut_short(make_docs):
+    texts = []
+    for seed in (291, 374, 962, 2537):  # the smallest hashes of these texts fall mostly into the part cut off
+        text = prose(seed, 1000)
+        texts += [text, " ".join(text.split()[:752])]
+    rows = [(i, text, "en", "a") for i, text in enumerate(texts)]
+    found = ngram_join.similar_documents(make_docs(rows)).select("doc_id", "n_shingles", "component_id").collect()
+    assert Counter(map(tuple, found)) == expected_components(rows)
+    assert len({row.component_id for row in found}) == 4
+
+
+def test_sketches_of_similar_sets_are_near_whatever_their_sizes():
+    draw = np.random.default_rng(5)
+    for size in (8, 100, 3000):
+        distances = []
+        for _ in range(200):
+            members = np.unique(draw.integers(0, 2**64, size, dtype=np.uint64))
+            part = np.sort(draw.permutation(members)[: 3 * size // 4])
+            distances.append(int(np.bitwise_count((ngram_join._sketch(members) ^ ngram_join._sketch(part)).view(np.uint64)).sum()))
+        assert 30 < np.mean(distances) < 34  # an eighth of 256 bits
+        assert max(distances) < 64 < ngram_join._near_bits(75)
+
+
 def test_one_near_copy_of_each_group_stays(make_docs, odd_rows):
     rows = near_copy_rows()
     kept = ngram_join.drop_near_duplicates(make_docs(rows)).collect()
