@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debitflow.config import new_run_dir
 from debitflow.llm.rows import free_name, read_corpus_table
 
 #: A prime; about a thousand slots for each of 64 shards.
@@ -52,14 +53,20 @@ def assign_shards(docs: DataFrame, shards: list[str], key: str = "doc_id") -> Da
     return placed.join(F.broadcast(table), slot).select(*docs.columns, slot, shard)
 
 
-def write_shards(docs: DataFrame, shards: list[str], path: str) -> None:
-    """Write one folder per shard; adaptive execution splits large shards over several files."""
+def write_shards(docs: DataFrame, shards: list[str], path: str) -> DataFrame:
+    """Write one folder per shard and return the rows as they are read from there.
+
+    Adaptive execution splits large shards over several files.
+    """
     placed = assign_shards(docs, shards)
     name = placed.columns[-1]
     placed.hint("rebalance", name).write.partitionBy(name).parquet(path)
+    # With the schema given, a table without rows can be read and names like "01" stay text.
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in one of 64 shards by its id."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id")
-    return assign_shards(docs, [f"shard-{number:02d}" for number in range(64)])
+    """Write every document to one of 64 shards by its id, and return where each one is."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    shards = [f"shard-{number:02d}" for number in range(64)]
+    return write_shards(docs, shards, f"{new_run_dir(spark, 'shards')}/documents").select("doc_id", "slot", "shard")

@@ -11,7 +11,7 @@ from plain import prose, word_list
 
 from debitflow.llm import quality_rules
 from debitflow.llm.mixing import mix, take_mix
-from debitflow.llm.sharding import assign_shards, lookup_table
+from debitflow.llm.sharding import assign_shards, document_shards, lookup_table, write_shards
 
 
 def statistics(text: str | None) -> tuple[int, ...]:
@@ -115,3 +115,16 @@ def test_every_row_gets_a_shard(make_docs, odd_rows):
     found = assign_shards(make_docs(odd_rows), ["x", "y", "z"]).collect()
     assert len(found) == len(odd_rows)
     assert len({(r.doc_id, r.shard) for r in found}) == len({r.doc_id for r in found})
+
+
+def test_shards_hold_whole_documents(spark, make_docs, odd_rows, sf0001, scratch):
+    docs = make_docs(odd_rows)
+    for number, rows in enumerate((docs, docs.limit(0))):
+        stored = write_shards(rows, ["01", "02", "03"], f"{scratch}/{number}")
+        assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, assign_shards(rows, ["01", "02", "03"]).collect()))
+    placed = document_shards(spark, sf0001)
+    documents = spark.read.parquet(f"{sf0001}/documents.parquet")
+    files = placed.inputFiles()
+    assert all("/shard=shard-" in file for file in files)
+    assert Counter(map(tuple, spark.read.parquet(*files).select(documents.columns).collect())) == Counter(map(tuple, documents.collect()))
+    assert placed.count() == documents.count()
