@@ -2,8 +2,8 @@
 
 A capture is a request, its response (or a revisit that refers to an earlier
 response with the same payload) and a metadata record. The request and the
-metadata name the response's record in WARC-Concurrent-To; assembly brings the
-records of a capture together by that identifier.
+metadata name the response's record in WARC-Concurrent-To. Other writers link
+the records in other ways; assembly brings together all that are connected.
 
 Archives hold one gzip member per record. Tasks build whole archives of a
 limited size, which Spark's own writer commits, so a lost executor leaves no
@@ -20,10 +20,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debitflow.config import new_run_dir
+from debitflow.llm.components import components
 from debitflow.llm.rows import broadcast_if_small, read_corpus_table
 
 #: Shorter payloads are always stored, even when they repeat.
@@ -33,7 +34,7 @@ ARCHIVE_BYTES = 16_000_000
 VERSION = b"WARC/1.1"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE_DATE = "2024-07-01T00:00:00Z"
-FIELDS = "kind string, record_id string, concurrent_to string, target_uri string, fields map<string,string>, payload_bytes long, payload_digest string, payload binary"
+FIELDS = "kind string, record_id string, concurrent_to array<string>, target_uri string, fields map<string,string>, payload_bytes long, payload_digest string, payload binary"
 
 
 def _record(kind: str, record_id: str, headers: dict[str, str], block: bytes) -> bytes:
@@ -113,15 +114,18 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
 
 def _read_records(content: bytes) -> Iterator[dict]:
+    """Headers and block of each record; WARC-Concurrent-To may be repeated, so its values are a list."""
     with gzip.open(io.BytesIO(content)) as archive:
         while line := archive.readline():
             if line.rstrip() != VERSION:
                 raise ValueError(f"not a WARC record: {line[:40]!r}")
-            headers = _fields(iter(archive.readline, b"\r\n"))
+            lines = list(iter(archive.readline, b"\r\n"))
+            headers = _fields(iter(lines))
+            named = [value.decode().strip().strip("<>") for name, _, value in (line.partition(b":") for line in lines) if name.strip().lower() == b"warc-concurrent-to"]
             block = archive.read(int(headers["content-length"]))
             if archive.read(4) != b"\r\n\r\n":
                 raise ValueError(f"record {headers['warc-record-id']} does not end where it should")
-            yield headers | {"block": block}
+            yield headers | {"block": block, "concurrent_to": named}
 
 
 def _fields(lines: Iterator[bytes]) -> dict[str, str]:
@@ -143,7 +147,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
 def _as_batches(content: bytes, payloads: bool) -> Iterator[pa.RecordBatch]:
     rows, schema = [], pa.schema(
-        [(name, pa.string()) for name in ("kind", "record_id", "concurrent_to", "target_uri")]
+        [("kind", pa.string()), ("record_id", pa.string()), ("concurrent_to", pa.list_(pa.string())), ("target_uri", pa.string())]
         + [("fields", pa.map_(pa.string(), pa.string())), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
     )
     for record in _read_records(content):
@@ -158,7 +162,7 @@ def _as_batches(content: bytes, payloads: bool) -> Iterator[pa.RecordBatch]:
             {
                 "kind": kind,
                 "record_id": record["warc-record-id"].strip("<>"),
-                "concurrent_to": record.get("warc-concurrent-to", "").strip("<>") or None,
+                "concurrent_to": record["concurrent_to"],
                 "target_uri": record.get("warc-target-uri"),
                 "fields": fields,
                 "payload_bytes": None if payload is None else len(payload),
@@ -176,25 +180,47 @@ def _as_batches(content: bytes, payloads: bool) -> Iterator[pa.RecordBatch]:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture with its request, response (or revisit) and metadata nested.
 
-    Records belong together by concurrent-to identifier. A missing part is
-    NULL; of several requests or metadata records of a capture one is taken.
+    Records belong together if WARC-Concurrent-To connects them, in either
+    direction and over any number of steps. A missing part is NULL. If a capture
+    has several records of a kind, the first by record_id is nested as that part;
+    all others, and records of other kinds, are in `others`.
+
+    `records` is read twice.
     """
+    node = F.xxhash64("record_id")
+    links = records.select(node.alias("a"), F.explode("concurrent_to").alias("named")).select("a", F.xxhash64("named").alias("b"))
+    record = F.struct("record_id", "kind", "target_uri", "fields", "payload_bytes", "payload_digest", "payload")
+
+    def by_id(left: Column, right: Column) -> Column:
+        return F.when(left["record_id"] < right["record_id"], -1).when(left["record_id"] > right["record_id"], 1).otherwise(0)
+
+    def place(*kinds: str) -> Column:
+        return F.array_position(F.transform("records", lambda one: one["kind"].isin(*kinds)), True).cast("int") - 1
 
-    def part(kinds: tuple[str, ...], *columns: str):
-        return F.max(F.when(F.col("kind").isin(*kinds), F.struct(*columns)))
+    def part(name: str, *columns: str) -> Column:
+        one = F.get("records", F.col(f"{name}_at"))
+        return F.when(one.isNotNull(), F.struct(*(one[column].alias(column) for column in columns))).alias(name)
 
-    return records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture")).agg(
-        part(("request",), "record_id", "target_uri").alias("request"),
-        part(("response", "revisit"), "record_id", "kind", "target_uri", "payload_bytes", "payload_digest", "payload").alias("response"),
-        F.max(F.when(F.col("kind") == "metadata", F.to_json("fields"))).alias("metadata"),
-    ).withColumn("metadata", F.from_json("metadata", "map<string,string>"))
+    return (
+        records.join(components(links), node == F.col("node"), "left")
+        .groupBy(F.coalesce("component", node).alias("together"))
+        .agg(F.array_sort(F.collect_list(record), by_id).alias("records"))
+        .select("records", place("request").alias("request_at"), place("response", "revisit").alias("response_at"), place("metadata").alias("metadata_at"))
+        .select(
+            F.coalesce(F.get("records", F.col("response_at")), F.get("records", F.lit(0)))["record_id"].alias("capture"),
+            part("request", "record_id", "target_uri"),
+            part("response", "record_id", "kind", "target_uri", "payload_bytes", "payload_digest", "payload"),
+            F.get("records", F.col("metadata_at"))["fields"].alias("metadata"),
+            F.filter("records", lambda _, i: ~i.isin(F.col("request_at"), F.col("response_at"), F.col("metadata_at"))).alias("others"),
+        )
+    )
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read the archives back and return what each capture holds."""
     folder = f"{new_run_dir(spark, 'archives')}/warc"
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    captures = assemble_captures(read_archives(spark, folder, payloads=False))
+    captures = assemble_captures(read_archives(spark, folder, payloads=False).checkpoint())
     return captures.select(
         F.col("metadata")["page-id"].cast("long").alias("page_id"),
         F.coalesce("response.payload_bytes", F.col("metadata")["payload-bytes"].cast("long")).alias("payload_bytes"),

@@ -94,6 +94,26 @@ def test_archives_round_trip(spark, tmp_path, monkeypatch):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_captures_of_other_writers_are_assembled_whole(spark, tmp_path):
+    """Records made up for the test: linked in chains, with repeated headers and several of a kind."""
+    records = [
+        ("response", "a:response", {"WARC-Concurrent-To": "<a:request-1>"}, b"HTTP/1.1 200 OK\r\n\r\nbody"),
+        ("request", "a:request-1", {}, b""),
+        ("metadata", "a:metadata-1", {"WARC-Concurrent-To": "<a:response>"}, b"n: 1\r\n"),
+        ("metadata", "a:metadata-2", {"WARC-Concurrent-To": "<a:request-1>"}, b"n: 2\r\n"),
+        # Header names ignore case, so this record names two others.
+        ("request", "a:request-2", {"WARC-Concurrent-To": "<a:metadata-2>", "warc-concurrent-to": "<a:elsewhere>"}, b""),
+        ("response", "b:response", {}, b"HTTP/1.1 200 OK\r\n\r\nalone"),
+    ]
+    (tmp_path / "one.warc.gz").write_bytes(b"".join(warc._record(*record) for record in records))
+    found = {r.capture: r for r in warc.assemble_captures(warc.read_archives(spark, str(tmp_path))).collect()}
+    assert sorted(found) == ["a:response", "b:response"]
+    whole, alone = found["a:response"], found["b:response"]
+    assert (whole.request.record_id, whole.response.payload, whole.metadata) == ("a:request-1", b"body", {"n": "1"})
+    assert [(r.record_id, r.fields) for r in whole.others] == [("a:metadata-2", {"n": "2"}), ("a:request-2", None)]
+    assert (alone.request, alone.response.payload, alone.metadata, alone.others) == (None, b"alone", None, [])
+
+
 def test_languages_of_held_out_rows(make_docs, odd_rows):
     """Invented words from different letter groups stand for languages."""
     draw, rows = random.Random(4), []
