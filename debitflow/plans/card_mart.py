@@ -14,6 +14,7 @@ from debitflow.operators import mart as M
 from debitflow.operators.monitoring import monitoring_summary
 from debitflow.sinks import lake, warehouse
 from debitflow.sinks.paths import is_complete
+from debitflow.sinks.versions import has_version
 from debitflow.sources.extracts import read_daily_extracts, scan_daily_csv
 from debitflow.sources.tables import read_table
 
@@ -136,7 +137,7 @@ def card_mart_daily_load(
     wh_path = f"{run_dir}/warehouse/datamart/debit_cards"
     log_path = f"{run_dir}/monitoring/logs_datamart"
     # Each copy counts only once it is complete; an interrupted one is made anew.
-    if not is_complete(spark, wh_path):
+    if not has_version(spark, wh_path):
         warehouse.clone_table(read_table(spark, data_dir, "debit_cards_published"), wh_path)
     if not is_complete(spark, log_path):
         lake.seed_run_log(read_table(spark, data_dir, "mart_load_log"), log_path)

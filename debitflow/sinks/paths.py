@@ -16,3 +16,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to the dataset folder has been committed as a whole."""
     return table_exists(spark, f"{path}/_SUCCESS")
+
+
+def list_names(spark: SparkSession, pattern: str, parts: int = 1) -> list[str]:
+    """The last `parts` parts of every path that matches a glob pattern."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return ["/".join(status.getPath().toString().split("/")[-parts:]) for status in found or []]

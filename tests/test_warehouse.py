@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from debitflow.plans import card_mart as CM
 from debitflow.plans import series as S
 from debitflow.plans import warehouse as W
-from debitflow.sinks import warehouse
+from debitflow.schemas import MART
+from debitflow.sinks import versions, warehouse
 from debitflow.sinks.lake import read_run_log
 from oracle import assert_same_rows, duckdb_rows
 
@@ -74,8 +77,6 @@ def test_daily_load_keeps_published_day(spark, sf001, scratch):
 
 
 def test_daily_load_fails_without_extracts(spark, sf001, scratch):
-    import datetime as dt
-
     from debitflow.sources.extracts import MissingExtractError
 
     with pytest.raises(MissingExtractError):
@@ -98,8 +99,6 @@ def test_daily_load_after_interrupted_copies(spark, sf001, scratch):
 def test_daily_load_rerun_after_failure(spark, sf001, scratch):
     # The first attempt stops after the lake write and the run-log row, as if
     # the job had failed before publishing; the rerun finishes the work.
-    import datetime as dt
-
     from debitflow.sinks import lake as L
     from debitflow.sinks import warehouse as WH
     from debitflow.sources.tables import read_table
@@ -115,19 +114,68 @@ def test_daily_load_rerun_after_failure(spark, sf001, scratch):
     assert summary.where(f"datamart_name = 'debit_cards' AND load_date = DATE'{day}'").count() >= 1
 
 
-def test_publish_completes_a_date_cut_short(spark, sf001, scratch, monkeypatch):
-    path, rows, clustered = f"{scratch}/mart", CM.daily_rows(spark, sf001), warehouse.clustered
-
-    def cut_short(df):
-        clustered(df.limit(1)).write.mode("append").partitionBy(*warehouse.MART_PARTITIONS).parquet(path)
-        raise RuntimeError("stopped while committing")
-
+def test_publish_cut_short_is_made_anew(spark, sf001, scratch, monkeypatch):
+    path, rows = f"{scratch}/mart", CM.daily_rows(spark, sf001)
     with monkeypatch.context() as patched:
-        patched.setattr(warehouse, "clustered", cut_short)
-        with pytest.raises(RuntimeError):
+        patched.setattr(warehouse, "commit", _stop)
+        with pytest.raises(InterruptedError):
             warehouse.publish_incremental(spark, rows, path)
-    assert warehouse.read_table(spark, path).count() == 1
+    assert warehouse.read_table(spark, path).count() == 0
     for _ in range(2):
         warehouse.publish_incremental(spark, rows, path)
         assert warehouse.read_table(spark, path).exceptAll(rows).count() == 0
         assert warehouse.read_table(spark, path).count() == rows.count() > 1
+
+
+def _stop(spark, path, change):
+    if change({}):
+        raise InterruptedError("stopped before the new version")
+    versions.commit(spark, path, change)
+
+
+def test_corrected_date_survives_later_publishes(spark, scratch):
+    path = f"{scratch}/mart"
+    warehouse.publish_incremental(spark, _mart(spark, "first", 1, 2), path)
+    warehouse.replace_by_load_date(spark, _mart(spark, "corrected", 2), path)
+    warehouse.publish_incremental(spark, _mart(spark, "late", 1, 2, 3), path)
+    assert _cards(spark, path) == ["1 first", "2 corrected", "3 late"]
+
+
+def test_readers_see_a_replacement_as_a_whole(spark, scratch, monkeypatch):
+    path, seen = f"{scratch}/mart", []
+    warehouse.publish_incremental(spark, _mart(spark, "old", 1, 2, 3), path)
+    before = warehouse.read_table(spark, path)
+    rename = versions.commit
+
+    def watched(spark, path, change):
+        seen.append(_cards(spark, path))  # new rows are written, but not visible yet
+        rename(spark, path, change)
+
+    monkeypatch.setattr(warehouse, "commit", watched)
+    warehouse.replace_by_load_date(spark, _mart(spark, "new", 1, 2), path, dates=[dt.date(2024, 7, 3)])
+    assert seen == [["1 old", "2 old", "3 old"]]
+    assert _cards(spark, path) == ["1 new", "2 new"]
+    assert {row.card_num for row in before.collect()} == {"old"}  # a reader that began earlier
+
+
+def test_writers_that_finish_together_both_count(spark, scratch):
+    path = f"{scratch}/mart"
+    warehouse.publish_incremental(spark, _mart(spark, "a", 1), path)
+    other = []
+
+    def change(current):
+        if not other:  # another writer commits between reading and renaming
+            other.append(1)
+            warehouse.publish_incremental(spark, _mart(spark, "b", 2), path)
+        return current | versions.write_rows(warehouse.clustered(_mart(spark, "c", 3)), path, warehouse.MART_PARTITIONS)
+
+    versions.commit(spark, path, change)
+    assert _cards(spark, path) == ["1 a", "2 b", "3 c"]
+
+
+def _mart(spark, card: str, *days: int):
+    return spark.createDataFrame([(None, card, "", "", True, True, dt.date(2024, 7, day)) for day in days], MART)
+
+
+def _cards(spark, path: str) -> list[str]:
+    return sorted(f"{row.load_date.day} {row.card_num}" for row in warehouse.read_table(spark, path).collect())
