@@ -65,6 +65,15 @@ def _typed_row(row: F.Column) -> F.Column:
     return F.when(row.isNotNull(), F.struct(*fields))
 
 
+def _opened(messages: DataFrame) -> DataFrame:
+    """Messages with their event (`_env`), with or without its wrapper, and the key of `msg_key`."""
+    msg = F.from_json(F.col("value"), MESSAGE)
+    env = F.when(msg["payload"].isNotNull(), msg["payload"]).otherwise(
+        F.struct(*[msg[f.name].alias(f.name) for f in _ENVELOPE_FIELDS])
+    )
+    return messages.withColumn("_env", env).withColumn("_key", F.from_json(F.col("msg_key"), KEY)["transaction_id"])
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded event fields and a `kind`:
     'tombstone', 'malformed_json', 'not_change_event' or 'event'.
@@ -72,13 +81,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Added columns: transaction_id, op, lsn, ts_ms, row (the typed after row).
     """
     valid_json = F.try_parse_json(F.col("value")).isNotNull()
-    msg = F.from_json(F.col("value"), MESSAGE)
-    env = F.when(msg["payload"].isNotNull(), msg["payload"]).otherwise(
-        F.struct(*[msg[f.name].alias(f.name) for f in _ENVELOPE_FIELDS])
-    )
-    parsed = messages.withColumn("_env", env).withColumn(
-        "_key", F.from_json(F.col("msg_key"), KEY)["transaction_id"]
-    )
+    parsed = _opened(messages)
     op = F.col("_env.op")
     tid = F.when(op == "d", F.coalesce(F.col("_env.before.transaction_id"), F.col("_key"))).otherwise(
         F.col("_env.after.transaction_id")
@@ -116,6 +119,27 @@ def decode_events(messages: DataFrame) -> DataFrame:
     )
 
 
+def row_events(messages: DataFrame) -> DataFrame:
+    """Events that tell the state of a payment: transaction_id, op, lsn, ts_ms, row.
+
+    Less is asked of an event than in decode_events: a known op and a log position in
+    valid JSON, and a key in after, before or the message key, whichever comes first.
+    """
+    key = F.coalesce("_env.after.transaction_id", "_env.before.transaction_id", "_key")
+    known = F.col("_env.op").isin(*OPS) & F.col("_env.source.lsn").isNotNull() & F.try_parse_json("value").isNotNull()
+    return (
+        _opened(messages)
+        .where(known & key.isNotNull())
+        .select(
+            key.alias("transaction_id"),
+            F.col("_env.op").alias("op"),
+            F.col("_env.source.lsn").alias("lsn"),
+            F.col("_env.ts_ms").alias("ts_ms"),
+            _typed_row(F.col("_env.after")).alias("row"),
+        )
+    )
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages with a value that cannot be decoded, with the reason."""
     c = classify_messages(messages)
@@ -157,38 +181,58 @@ def live_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def stream_health(messages: DataFrame) -> DataFrame:
+def version_history(events: DataFrame) -> DataFrame:
+    """Every version of every payment with the time span in which it was valid.
+
+    A key's events follow each other by log position, whatever order they arrived
+    in; redeliveries count once. Each event but a delete starts a version, which ends
+    with the key's next event. The events of a key are shuffled once, and read in order
+    by one task.
+    """
+    by_position = Window.partitionBy("transaction_id").orderBy("lsn")
+    once = events.withColumn("before", F.lag("lsn").over(by_position)).where(~F.col("lsn").eqNullSafe(F.col("before")))
+    starts = F.count_if(F.col("op") != "d").over(by_position.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = once.select("*", starts.cast("int").alias("version_no"), F.lead("ts_ms").over(by_position).alias("until_ms"))
+    fields = [F.col(f"row.{c}").alias(c) for c in PAYMENT_COLUMNS if c != "transaction_id"]
+    spans = [F.timestamp_add("MILLISECOND", F.col(ms), _epoch()).alias(name) for ms, name in (("ts_ms", "valid_from"), ("until_ms", "valid_to"))]
+    return numbered.where(F.col("op") != "d").select("transaction_id", *fields, "version_no", *spans)
+
+
+#: Offsets per range when the order of a partition's events is judged.
+RANGE = 100_000
+
+
+def stream_health(events: DataFrame) -> DataFrame:
     """Per topic partition: messages, tombstones, undecodable, events,
     redeliveries and events arriving after a later position of their key.
 
-    Each message is decoded once. Two windows over (partition, key) -- one
-    ordered by offset for the highest earlier position, one per position
-    for repeats -- share a single shuffle; messages that are not events get
-    a key of their own so they never pile up in one window group.
+    `events` holds part_no, msg_offset, kind, transaction_id and lsn, and is
+    read several times. An event is out of order if its key had a greater position
+    before. Offsets are cut into ranges: the greatest position of a key in each
+    range is found first, then that of all ranges before, and only then are the events
+    of a range judged. So no task gets more than one range of a key at a time.
     """
-    c = classify_messages(messages).select("part_no", "msg_offset", "kind", "transaction_id", "lsn")
-    is_event = F.col("kind") == "event"
-    group = F.when(is_event, F.col("transaction_id")).otherwise(
-        F.concat(F.lit("\u0000"), F.col("msg_offset").cast("string"))
-    )
-    keyed = c.withColumn("grp", group)
-    earlier = (
-        Window.partitionBy("part_no", "grp")
-        .orderBy("msg_offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    same_position = Window.partitionBy("part_no", "grp", "lsn").orderBy("msg_offset")
-    marked = keyed.withColumn("prev_max", F.max("lsn").over(earlier)).withColumn(
-        "nth", F.row_number().over(same_position)
-    )
-    return marked.groupBy("part_no").agg(
+    counts = events.groupBy("part_no").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("kind") == "tombstone").alias("tombstones"),
         F.count_if(F.col("kind").isin("malformed_json", "not_change_event")).alias("malformed"),
-        F.count_if(is_event).alias("events"),
-        F.count_if(is_event & (F.col("nth") > 1)).alias("redeliveries"),
-        F.count_if(is_event & (F.col("lsn") < F.col("prev_max"))).alias("out_of_order"),
+        F.count_if(F.col("kind") == "event").alias("events"),
+    )
+    keyed = events.where(F.col("kind") == "event").select(
+        "part_no", "transaction_id", F.floor(F.col("msg_offset") / RANGE).alias("range"), "msg_offset", "lsn"
     )
+    positions = keyed.groupBy("part_no", "transaction_id", "lsn").agg(F.count(F.lit(1)).alias("n"))
+    repeated = positions.groupBy("part_no").agg(F.sum(F.col("n") - 1).alias("redeliveries"))
+
+    key = ["part_no", "transaction_id"]
+    ranges = keyed.groupBy(*key, "range").agg(F.max("lsn").alias("greatest"))
+    ranges_before = Window.partitionBy(*key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    entered = ranges.withColumn("entered", F.max("greatest").over(ranges_before)).where(F.col("entered").isNotNull()).drop("greatest")
+    events_before = Window.partitionBy(*key, "range").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    judged = keyed.withColumn("earlier", F.max("lsn").over(events_before)).join(entered, [*key, "range"], "left")
+    late = judged.groupBy("part_no").agg(F.count_if(F.col("lsn") < F.greatest("earlier", "entered")).alias("out_of_order"))
+    found = counts.join(repeated, "part_no", "left").join(late, "part_no", "left")
+    return found.select(*counts.columns, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("redeliveries", "out_of_order")))
 
 
 def key_lifecycle(events: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs over the payments change stream: decode, quarantine, replica (now
-and as of a moment), stream health, key histories and replica deltas."""
+and as of a moment), stream health, histories, replica deltas, and the check and
+repair of a replica against the payments table."""
 
 from __future__ import annotations
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from debitflow.config import new_run_dir
 from debitflow.operators import changes as C
+from debitflow.operators.reconcile import reconcile, repaired_rows, restore_missing
+from debitflow.plans.payments import payment_ingest_batch
 from debitflow.schemas import PAYMENT_COLUMNS
 from debitflow.sources.tables import read_table
 
@@ -69,10 +72,13 @@ def change_replica_as_of(spark: SparkSession, data_dir: str, cut_ms: int = AS_OF
     return replica_as_of(spark, data_dir, cut_ms)
 
 
-def change_stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_stream_health(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per topic partition: tombstones, undecodable messages, redeliveries
-    and out-of-order events."""
-    return C.stream_health(messages(spark, data_dir))
+    and out-of-order events. Messages are decoded once and stored for the checks."""
+    path = f"{run_dir or new_run_dir(spark, 'stream-health')}/events"
+    decoded = C.classify_messages(messages(spark, data_dir)).select("part_no", "msg_offset", "kind", "transaction_id", "lsn")
+    decoded.write.parquet(path)
+    return C.stream_health(spark.read.schema(decoded.schema).parquet(path))
 
 
 def change_key_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +90,35 @@ def replica_delta(spark: SparkSession, data_dir: str, cut_ms: int = AS_OF_MS) ->
     """Keys added, removed or changed since the as-of moment."""
     now = C.live_rows(C.latest_states(events(spark, data_dir)))
     return C.replica_delta(replica_as_of(spark, data_dir, cut_ms), now)
+
+
+def payment_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every payment with the time span in which it was valid."""
+    return C.version_history(C.row_events(messages(spark, data_dir)))
+
+
+def _loaded_and_captured(spark: SparkSession, data_dir: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The payments table as loaded from the feed, and the states captured from its changes."""
+    table = payment_ingest_batch(spark, data_dir, run_dir)
+    states = C.latest_states(C.row_events(read_table(spark, data_dir, "payment_feed_changes")))
+    states.write.parquet(f"{run_dir}/replica/captured")
+    return table, spark.read.schema(states.schema).parquet(f"{run_dir}/replica/captured")
+
+
+def payment_replica_reconciliation(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Payments that differ between the table loaded from the feed and its
+    replica built from change events: missing on either side, or in which fields."""
+    table, states = _loaded_and_captured(spark, data_dir, run_dir or new_run_dir(spark, "reconciliation"))
+    return reconcile(table, C.live_rows(states))
+
+
+def payment_replica_repair(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The replica after a capture outage, completed from the feed: payments
+    without any change event are restored, later changes and deletes stay.
+
+    The completed replica is written with its log positions, so that later events apply to it.
+    """
+    run_dir = run_dir or new_run_dir(spark, "replica-repair")
+    table, states = _loaded_and_captured(spark, data_dir, run_dir)
+    restore_missing(states, table).write.parquet(f"{run_dir}/replica/repaired")
+    return repaired_rows(spark.read.schema(states.schema).parquet(f"{run_dir}/replica/repaired"))

@@ -148,6 +148,7 @@ TABLES = {
     "card_transactions": CARD_TRANSACTIONS,
     "payment_feed": PAYMENT_FEED,
     "payment_changes": PAYMENT_CHANGES,
+    "payment_feed_changes": PAYMENT_CHANGES,
     "api_responses": API_RESPONSES,
     "mart_load_log": RUN_LOG,
     "name_series": NAME_SERIES,
