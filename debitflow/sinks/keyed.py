@@ -5,11 +5,15 @@ Each load writes its accepted rows as partition load_batch=<id> with a
 dynamic overwrite, and reads the stored keys of every other batch. Replaying
 a batch id therefore replaces that batch's own output instead of adding to
 it, which makes a retried or replayed micro-batch harmless.
+
+Every file of the table carries a Bloom filter of its keys. A small batch looks its
+keys up by value, so only files that may hold one of them are read, however
+many loads the table has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +22,11 @@ from debitflow.schemas import PAYMENT, PAYMENT_COLUMNS
 from debitflow.sinks.paths import table_exists
 
 BATCH_COLUMN = "load_batch"
-# At most this many keys, of up to 255 characters each, are broadcast.
+# Up to this many keys, of up to 255 characters each, are looked up by value.
+LOOKUP_KEYS = 1_000
+# Longer lists of values are not checked against the files' Bloom filters.
+LIST_LENGTH = 10
+# At most this many keys are broadcast.
 BROADCAST_KEYS = 200_000
 REJECTS = T.StructType(
     [
@@ -44,15 +52,40 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType = PAYMENT, w
     return df if with_batch else df.select(*schema.fieldNames())
 
 
+def key_filter_options(keys: int) -> dict[str, str]:
+    """Parquet options for files with up to `keys` keys: a filter that is wrong for one key in a million."""
+    column = "transaction_id"
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.expected.ndv#{column}": str(max(keys, 1)),
+        f"parquet.bloom.filter.fpp#{column}": "0.000001",
+        "parquet.bloom.filter.max.bytes": str(1 << 27),
+    }
+
+
 def stored_keys_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The keys of a batch that are stored already.
 
-    `batch` holds distinct keys. Up to BROADCAST_KEYS of them are sent to the
-    tasks that read the stored keys, which then stay where they are; a larger
-    batch is joined through a shuffle.
+    `batch` holds distinct keys. Few keys are looked up by value, which skips the files
+    that hold none of them. Up to BROADCAST_KEYS are sent to the tasks that read the
+    stored keys, which then stay where they are; a larger batch is joined through a
+    shuffle.
     """
-    few = batch.count() <= BROADCAST_KEYS
-    return stored.select("transaction_id").join(F.broadcast(batch) if few else batch, "transaction_id", "left_semi")
+    count = batch.count()
+    stored = stored.select("transaction_id")
+    if count <= LOOKUP_KEYS:
+        keys = [row["transaction_id"] for row in batch.collect()]
+        lists = [F.col("transaction_id").isin(keys[i : i + LIST_LENGTH]) for i in range(0, count, LIST_LENGTH)]
+        return stored.where(any_of(lists))
+    return stored.join(F.broadcast(batch) if count <= BROADCAST_KEYS else batch, "transaction_id", "left_semi")
+
+
+def any_of(conditions: list[Column]) -> Column:
+    """Whether one of the conditions holds, as a balanced tree, which stays shallow."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
 
 
 def insert_unique(
@@ -80,6 +113,7 @@ def insert_unique(
     (
         accepted.select(*PAYMENT_COLUMNS, tag)
         .write.mode("overwrite")
+        .options(**key_filter_options(keys.count()))
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
         .parquet(table_path)

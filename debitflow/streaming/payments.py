@@ -7,9 +7,9 @@ batch is replayed.
 
 Two ways to know which keys are already stored:
   * key_check='table' (default): each batch's keys are looked up in the
-    table. Every batch reads the stored key column, but does not shuffle it
-    unless the batch itself is large; it also honours rows loaded into the
-    table by other means.
+    table. A small batch reads only the files that may hold one of its keys,
+    a larger one reads the stored key column, and only a very large one shuffles
+    it. This also honours rows loaded into the table by other means.
   * key_check='state': accepted keys are remembered in the stream's
     checkpointed state store (see key_state), so a batch costs work in
     proportion to its own rows however large the table grows, at the price
