@@ -5,7 +5,7 @@ Layout:
   sources/    readers for the landed extracts, lake, run log, API responses
   functions/  column expressions (amount parsing, flags, file-name dates)
   operators/  DataFrame -> DataFrame building blocks (mart, audits, keyed load,
-              change apply, sketches, graph components)
+              change apply, graph components)
   plans/      whole jobs: one function per published query, taking (spark, data_dir)
   streaming/  Structured Streaming versions of the feed, change and file jobs
 """

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from debitflow.functions.columns import TOTAL_TYPE
-from debitflow.operators.sketches import heavy_hitters
 from debitflow.schemas import PAYMENT, PAYMENT_COLUMNS
 
 # Longest text the payments table accepts in any text column, in characters.
@@ -153,13 +152,11 @@ def approx_distinct_payers(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def heavy_payers(accepted: DataFrame, share: float = 0.01) -> DataFrame:
     """Users making at least `share` of a day's accepted payments (with a
-    non-null timestamp and user), with their exact payment counts.
-
-    Found with bounded-memory summaries per batch and an exact recount of
-    the few candidates (see sketches.heavy_hitters).
-    """
-    days = accepted.select(pay_date().alias("pay_date"), "user_id")
-    return heavy_hitters(days, "pay_date", "user_id", share).withColumnRenamed("count", "payments")
+    non-null timestamp and user), with their exact payment counts."""
+    known = accepted.where(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
+    payers = known.groupBy(pay_date().alias("pay_date"), "user_id").agg(F.count(F.lit(1)).alias("payments"))
+    days = payers.groupBy("pay_date").agg(F.sum("payments").alias("of_day"))  # one row per date
+    return payers.join(F.broadcast(days), "pay_date").where(F.col("payments") >= share * F.col("of_day")).drop("of_day")
 
 
 def payer_daily_totals(accepted: DataFrame) -> DataFrame:

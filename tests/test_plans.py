@@ -61,11 +61,11 @@ def test_keyed_load_matches_on_arrival_order(spark, sf001):
     assert joins and all("arrival_seq" in keys for keys in joins)
 
 
-def test_heavy_payers_shuffle_summaries_not_users(spark, sf001):
+def test_heavy_payers_need_no_python_workers(spark, sf001):
     from debitflow.plans import payments as PP
 
     plan = _plan(PP.approx_heavy_payers(spark, sf001))
-    assert "MapInPandas" in plan
+    assert "Python" not in plan and "InPandas" not in plan
 
 
 def test_small_batch_leaves_stored_keys_in_place(spark):
