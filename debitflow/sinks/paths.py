@@ -24,3 +24,14 @@ def list_names(spark: SparkSession, pattern: str, parts: int = 1) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
     found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
     return ["/".join(status.getPath().toString().split("/")[-parts:]) for status in found or []]
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a folder that this run has written to its final place; False if something is there."""
+    jvm = spark.sparkContext._jvm
+    paths = [jvm.org.apache.hadoop.fs.Path(path) for path in (source, target)]
+    fs = paths[1].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(paths[1]):
+        return False
+    fs.mkdirs(paths[1].getParent())
+    return bool(fs.rename(*paths))

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from debitflow.operators.mart import build_mart
 from debitflow.sinks import lake
 from debitflow.sinks.paths import table_exists
-from debitflow.sources.extracts import EXTRACT_STEMS, read_extract_csv_stream, scan_daily_csv
+from debitflow.sources.extracts import EXTRACT_STEMS, file_date_of, read_extract_csv_stream, scan_daily_csv
 from debitflow.streaming.common import run_to_end, start_batches
 
 BATCH = "batch_id"
@@ -114,17 +114,11 @@ def landing_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """
     parts = []
     for table, stem in EXTRACT_STEMS.items():
-        pattern = rf"/{stem}_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.csv(/|$)"
         rows = read_extract_csv_stream(spark, f"{folder.rstrip('/')}/{stem}_[0-9]*.csv", table)
         parts.append(
-            rows.select(F.col("_metadata.file_path").alias("path"))
-            .where(F.col("path").rlike(pattern))
-            .select(
-                F.lit(table).alias("extract"),
-                F.try_to_timestamp(F.regexp_extract("path", pattern, 1), F.lit("yyyy-MM-dd"))
-                .cast("date")
-                .alias("file_date"),
-            )
+            rows.select(
+                F.lit(table).alias("extract"), file_date_of(F.col("_metadata.file_path"), stem).alias("file_date")
+            ).where("file_date is not null")
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
