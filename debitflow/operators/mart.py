@@ -33,6 +33,7 @@ from debitflow.functions.columns import (
     high_value_text,
     issued_flag,
     legacy_high_value,
+    is_amount,
     parse_amount,
 )
 from debitflow.schemas import MART_COLUMNS
@@ -98,19 +99,21 @@ def first_amounts(trx: DataFrame, with_text: bool = False) -> DataFrame:
     `with_text`, also the greatest raw amount text at it (NULL texts
     ignored).
 
-    The smallest (time, not of high value) pair is the earliest time with,
-    among rows tied at it, a high value preferred. For the text the
-    largest (time before the epoch, text present, text)
-    triple is taken instead, which orders by time ascending and text
-    descending. Only per-task partial extremes per card are shuffled, never
-    one row per transaction time.
+    Time and flag are packed into one span: twice the time since the epoch, and a
+    microsecond more if the amount is not of high value. Its minimum is the earliest
+    time with, among rows tied at it, a high value preferred, and as it has a fixed
+    width Spark keeps it in a hash table: nothing is sorted before the shuffle. For the
+    text the largest (time before the epoch, text present, text) triple is taken, which
+    orders by time ascending and text descending and needs a sort. Only per-task
+    partial extremes per card are shuffled, never one row per transaction time.
     """
     ts = F.col("transaction_datetime")
-    aggs = [
-        F.min(F.struct(ts.alias("t"), (~high_value_text("amount")).alias("low"))).alias("m")
-    ]
+    since_epoch = ts - _epoch()  # the same in every session time zone
+    microsecond = F.lit(dt.timedelta(microseconds=1))
+    mark = F.when(high_value_text("amount"), F.lit(dt.timedelta(0))).otherwise(microsecond)
+    aggs = [F.min(since_epoch * 2 + mark).alias("packed")]
     if with_text:
-        before_epoch = _epoch() - ts  # the same in every session time zone
+        before_epoch = _epoch() - ts
         aggs.append(
             F.max(
                 F.struct(
@@ -123,11 +126,12 @@ def first_amounts(trx: DataFrame, with_text: bool = False) -> DataFrame:
         .groupBy("load_date", "card_num")
         .agg(*aggs)
     )
+    half = F.col("packed") / 2  # an odd microsecond is rounded away from zero
     cols = [
         "load_date",
         "card_num",
-        F.col("m.t").alias("first_datetime"),
-        (~F.col("m.low")).alias("first_high_value"),
+        (_epoch() + F.when(half * 2 > F.col("packed"), half - microsecond).otherwise(half)).alias("first_datetime"),
+        (half * 2 == F.col("packed")).alias("first_high_value"),
     ]
     if with_text:
         cols.append(F.when(F.col("x.present"), F.col("x.text")).alias("first_amount_text"))
@@ -205,7 +209,7 @@ def enriched_join(orders: DataFrame, statuses: DataFrame, trx: DataFrame) -> Dat
     rows are carried as one row with a `weight` (how many join rows it
     stands for), so a card with a huge number of tied rows never has to be
     expanded or shuffled row by row. Columns: load_date, card_num,
-    card_num_md5, status, amount (parsed), card_order_dt, url, cookie, weight.
+    card_num_md5, status, has_amount, card_order_dt, url, cookie, weight.
     """
     per_amount = (
         trx.where(
@@ -217,7 +221,7 @@ def enriched_join(orders: DataFrame, statuses: DataFrame, trx: DataFrame) -> Dat
             "load_date",
             "card_num",
             "transaction_datetime",
-            parse_amount("amount").alias("amount"),
+            is_amount("amount").alias("has_amount"),
         )
         .agg(F.count(F.lit(1)).alias("trx_rows"))
     )
@@ -239,7 +243,7 @@ def enriched_join(orders: DataFrame, statuses: DataFrame, trx: DataFrame) -> Dat
         "card_num",
         "card_num_md5",
         "status",
-        "amount",
+        "has_amount",
         (F.col("trx_rows") * F.col("status_rows")).alias("activity_rows"),
     )
     apps = (
@@ -253,7 +257,7 @@ def enriched_join(orders: DataFrame, statuses: DataFrame, trx: DataFrame) -> Dat
         "card_num",
         "card_num_md5",
         "status",
-        "amount",
+        "has_amount",
         "card_order_dt",
         "url",
         "cookie",
@@ -276,7 +280,7 @@ def audit_join(enriched: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("card_num").isNotNull(), w)), F.lit(0))
         .cast("bigint")
         .alias("matched_rows"),
-        F.coalesce(F.sum(F.when(F.col("amount").isNull(), w)), F.lit(0))
+        F.coalesce(F.sum(F.when(~F.coalesce("has_amount", F.lit(False)), w)), F.lit(0))
         .cast("bigint")
         .alias("no_amount_rows"),
     )

@@ -57,13 +57,17 @@ def _known(df: DataFrame, *cols: str) -> DataFrame:
 
 def card_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (load_date, card_num): transactions, those with a readable amount,
-    the exact amount total and the first and last transaction time."""
+    the exact amount total and the first and last transaction time.
+
+    A total that its column cannot hold, or that has an amount of more than 28 digits
+    in it, is NULL; all other totals stay exact.
+    """
     trx = _known(read_table(spark, data_dir, "card_transactions"), "card_num", "load_date")
     amount = parse_amount("amount")
     return trx.groupBy("load_date", "card_num").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(is_amount("amount")).alias("valued_transactions"),
-        F.sum(amount).cast(TOTAL_TYPE).alias("amount_total"),
+        F.when(F.count_if(is_amount("amount") & amount.isNull()) == 0, F.try_sum(amount).try_cast(TOTAL_TYPE)).alias("amount_total"),
         F.min("transaction_datetime").alias("first_datetime"),
         F.max("transaction_datetime").alias("last_datetime"),
     )
@@ -538,7 +542,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     """Estimated median, 90th and 99th percentile of readable amounts per
     load date; rank error at most 1/accuracy of the day's amounts."""
     trx = _known(read_table(spark, data_dir, "card_transactions"), "load_date")
-    amt = parse_amount("amount").cast(T.DoubleType())
+    amt = F.when(is_amount("amount"), F.trim("amount").try_cast(T.DoubleType()))
     q = trx.where(amt.isNotNull()).groupBy("load_date").agg(
         F.percentile_approx(amt, [0.5, 0.9, 0.99], accuracy).alias("q")
     )

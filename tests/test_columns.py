@@ -68,3 +68,19 @@ def test_high_value_compares_amounts_in_full(spark):
     not_above = ["300", "300.000", "0299.999", "-301", "3.01", ".5", "300,01", "", None, "3e5"]
     rows = spark.createDataFrame([(t,) for t in above + not_above], "amount string")
     assert [r[0] for r in rows.select(high_value_text("amount")).collect()] == [True] * len(above) + [False] * len(not_above)
+
+
+def test_long_amounts_stop_no_report(spark, scratch):
+    # Made-up amounts: the column for totals holds 26 digits before the point.
+    import datetime as dt
+
+    from debitflow.plans import card_quality as CQ
+    from debitflow.schemas import TABLES
+
+    day, texts = dt.date(2024, 7, 1), {"a": ["1.5", "2"], "b": ["9" * 27], "c": ["9" * 30, "1"], "d": ["9" * 26, "1"], "e": ["x"]}
+    rows = [(card, text, None, day, day) for card, amounts in texts.items() for text in amounts]
+    spark.createDataFrame(rows, TABLES["card_transactions"]).write.parquet(f"{scratch}/card_transactions.parquet")
+    found = {r.card_num: (r.valued_transactions, r.amount_total) for r in CQ.card_daily_activity(spark, scratch).collect()}
+    assert found == {"a": (2, 3.5), "b": (1, None), "c": (2, None), "d": (2, None), "e": (0, None)}
+    quantiles = CQ.approx_amount_quantiles(spark, scratch).first()
+    assert (quantiles.p50, quantiles.p99) == (2, 1e30)

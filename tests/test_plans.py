@@ -89,3 +89,10 @@ def test_first_times_are_stored_before_the_join(spark, sf001):
     plan = _plan(CQ.attach_first_time(spark, sf001))
     # An aggregate between the shuffle and the join would keep a busy card in one task.
     assert "Aggregate" not in plan
+
+
+def test_first_transactions_are_not_sorted_before_the_shuffle(spark, sf001):
+    from debitflow.operators.mart import first_amounts
+
+    plan = _plan(first_amounts(spark.read.parquet(f"{sf001}/card_transactions.parquet")))
+    assert plan.count("HashAggregate") == 2 and "Sort" not in plan
