@@ -3,10 +3,11 @@
 The stream watches the extracts for new (extract, file_date) pairs, either
 as landed tables or as CSV files in a landing folder (landing_mart_stream). A file
 date is ready once all three extracts have it; every micro-batch builds the
-mart of the dates that became ready (each exactly as a daily run: rows whose
-file_date and load_date are that date), writes them as lake partitions and
-records them as done. Dates are recorded per batch id and a replayed batch
-rewrites its own records, so a date is built once even across restarts.
+mart of the ready dates that it brought something for (each exactly as a daily
+run: rows whose file_date and load_date are that date), writes them as lake
+partitions and records them as done. If a later drop adds to an extract, its date is
+built anew and its partition replaced, so no row is lost and none repeats. Records
+are kept per batch id, and a replayed batch rewrites its own.
 """
 
 from __future__ import annotations
@@ -56,15 +57,15 @@ def mart_batch(
     tag = F.lit(batch_id).cast("long").alias(BATCH)
     _write_batch(arrivals.select("extract", "file_date", tag).distinct(), f"{root}/state/seen")
     seen = _read(spark, f"{root}/state/seen", SEEN).where(F.col(BATCH) <= F.lit(batch_id))
-    done = _read(spark, f"{root}/state/done", DONE).where(F.col(BATCH) < F.lit(batch_id))
     complete = (
         seen.groupBy("file_date")
         .agg(F.count_distinct("extract").alias("n"))
         .where(F.col("n") == 3)
         .select(F.col("file_date").alias("load_date"))
     )
-    # Dates that became complete with this batch: at most a few per batch.
-    ready = sorted(r["load_date"] for r in complete.join(done, "load_date", "left_anti").collect())
+    brought = seen.where(F.col(BATCH) == F.lit(batch_id)).select(F.col("file_date").alias("load_date"))
+    # Complete dates that this batch added to: at most a few per batch.
+    ready = sorted(r["load_date"] for r in complete.join(brought, "load_date", "left_semi").collect())
     if ready:
         orders, statuses, trx = extracts(ready)
         same_day = [
@@ -102,7 +103,7 @@ def mart_file_stream(
 
 
 def built_dates(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, f"{root}/state/done", DONE).select("load_date")
+    return _read(spark, f"{root}/state/done", DONE).select("load_date").distinct()
 
 
 def landing_arrivals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """Maintain the payments replica from a stream of change messages.
 
 Per micro-batch, undecodable messages go to the quarantine (tombstones are
-skipped) and decoded events are appended to an event log, both stored as
-partition batch_id=<id> and replaced if the batch is replayed. Every
-`snapshot_every` batches the log since the previous snapshot is merged into
-it and written as a new snapshot (log positions and delete markers kept, so
-an older event arriving late cannot revive or overwrite a newer state). The
-current replica is the newest snapshot with the later log applied, so a
-batch costs work in proportion to its own events, and a full rewrite of the
-replica happens only at snapshot time.
+skipped) and decoded events are appended to an event log. Every `snapshot_every`
+batches the log since the previous snapshot is merged into it and written as a
+new snapshot (log positions and delete markers kept, so an older event arriving
+late cannot revive or overwrite a newer state). The current replica is the
+newest snapshot with the later log applied, so a batch costs work in
+proportion to its own events, and a full rewrite of the replica happens only at
+snapshot time.
+
+Snapshots and the log are kept in rings: two places for snapshots, and places for
+the batches of two snapshot intervals. A batch writes over the oldest entry, which
+a newer snapshot has made superfluous, so storage stays near twice the replica however
+long the stream runs. A replayed batch writes over its own entry.
 """
 
 from __future__ import annotations
@@ -48,32 +52,35 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(stored).parquet(path)
 
 
-def _write(df: DataFrame, path: str, batch_id: int) -> None:
+def _write(df: DataFrame, path: str, places: dict[str, int]) -> None:
+    """Replace the entry of a dataset that these partition values name."""
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        df.withColumns({name: F.lit(value).cast("long") for name, value in places.items()})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*places)
         .parquet(path)
     )
 
 
+def _write_ring(df: DataFrame, path: str, batch_id: int, size: int, place: int) -> None:
+    # Rings of other sizes are kept apart, so a changed interval writes over nothing still needed.
+    marker = df.sparkSession.createDataFrame([(batch_id,)], f"{BATCH} long")  # an entry without rows replaces too
+    _write(df.withColumn(BATCH, F.lit(batch_id).cast("long")).unionByName(marker, allowMissingColumns=True), path, {"ring": size, "place": place % size})
+
+
 def state_at(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    """Replica state after batch `upto` (all batches when None): the newest
-    snapshot at or before it with the later logged events applied."""
+    """Replica state after batch `upto` (the last one when None): the newest
+    snapshot before it with the later logged events applied."""
     snaps = _read(spark, f"{root}/snapshots", STATE)
     events = _read(spark, f"{root}/events", EVENTS)
     if upto is not None:
-        snaps = snaps.where(F.col(BATCH) <= F.lit(upto))
+        snaps = snaps.where(F.col(BATCH) < F.lit(upto))
         events = events.where(F.col(BATCH) <= F.lit(upto))
     last = snaps.agg(F.max(BATCH)).first()[0]
-    if last is None:
-        base = spark.createDataFrame([], STATE)
-        later = events
-    else:
-        base = snaps.where(F.col(BATCH) == F.lit(last)).select(*STATE.fieldNames())
-        later = events.where(F.col(BATCH) > F.lit(last))
-    return C.apply_changes(base, later.select(*EVENTS.fieldNames()))
+    later = events.where(F.col(BATCH) > F.lit(-1 if last is None else last))
+    base = snaps.where(F.col(BATCH) == F.lit(last)).where("transaction_id is not null")
+    return C.apply_changes(base.select(*STATE.fieldNames()), later.where("transaction_id is not null").select(*EVENTS.fieldNames()))
 
 
 def replica_batch(
@@ -86,12 +93,13 @@ def replica_batch(
             "part_no", "msg_offset", "msg_key", F.col("kind").alias("reason")
         ),
         f"{root}/quarantine",
-        batch_id,
+        {BATCH: batch_id},
     )
-    _write(classified.where(F.col("kind") == "event").select(*EVENTS.fieldNames()), f"{root}/events", batch_id)
+    events = classified.where(F.col("kind") == "event").select(*EVENTS.fieldNames())
+    _write_ring(events, f"{root}/events", batch_id, 2 * snapshot_every, batch_id)
     classified.unpersist()
     if batch_id % snapshot_every == 0:
-        _write(state_at(spark, root, batch_id), f"{root}/snapshots", batch_id)
+        _write_ring(state_at(spark, root, batch_id), f"{root}/snapshots", batch_id, 2, batch_id // snapshot_every)
 
 
 def replica_stream(

@@ -3,6 +3,10 @@ replayed batch, they end equal to the batch results."""
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import json
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -98,6 +102,43 @@ def test_replica_stream_out_of_order(spark, data_root, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_replica_storage_stays_bounded(spark, tmp_path):
+    # Made-up messages: every batch updates the same keys.
+    root, every = str(tmp_path / "replica"), 2
+    for batch in range(9):
+        rows = [
+            (0, batch, "k", json.dumps({"op": "u", "source": {"lsn": 10 * batch + i}, "ts_ms": 0, "after": {"transaction_id": f"k{i}", "city": str(batch)}}))
+            for i in range(5)
+        ]
+        messages = spark.createDataFrame(rows, "part_no int, msg_offset long, msg_key string, value string")
+        for _ in range(1 + (batch == 6)):  # one batch is replayed
+            changes.replica_batch(spark, messages, batch, root, snapshot_every=every)
+        assert {row.city for row in changes.current_replica(spark, root).collect()} == {str(batch)}
+    assert len(list((tmp_path / "replica/snapshots").glob("ring=*/place=*"))) == 2
+    assert len(list((tmp_path / "replica/events").glob("ring=*/place=*"))) == 2 * every
+    changes.replica_batch(spark, messages.limit(0), 9, root, snapshot_every=1)  # another interval from now on
+    assert changes.current_replica(spark, root).count() == 5
+
+
+def test_late_drops_of_an_extract_reach_the_mart(spark, tmp_path):
+    day, root = dt.date(2024, 7, 1), str(tmp_path / "mart")
+    time, hashes = dt.datetime(2024, 7, 1), {card: hashlib.md5(card.encode()).hexdigest() for card in ("1", "2")}
+    orders = spark.createDataFrame([(h, time, "u", "c", day, day) for h in hashes.values()], TABLES["card_orders"])
+    statuses = spark.createDataFrame([("выдана", time, card, h, day, day) for card, h in hashes.items()], TABLES["card_statuses"])
+    landed = []
+
+    def extracts(dates):
+        return orders, statuses, spark.createDataFrame([(card, "1", time, day, day) for card in landed], TABLES["card_transactions"])
+
+    names = ["card_orders", "card_statuses", "card_transactions"]
+    for batch, (card, arrived) in enumerate([("1", names), ("2", names[2:])]):
+        landed.append(card)
+        arrivals = spark.createDataFrame([(name, day) for name in arrived], "extract string, file_date date")
+        card_files.mart_batch(spark, arrivals, batch, root, extracts)
+        assert sorted(r.card_num for r in lake.read_lake(spark, f"{root}/lake/debit_cards").collect()) == landed
+    assert card_files.built_dates(spark, root).count() == 1
+
+
 def test_card_file_stream(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
     names = ("card_orders", "card_statuses", "card_transactions")

@@ -17,6 +17,7 @@ from oracle import assert_same_rows, duckdb_rows
 CASES = {
     "publish_incremental": (W.publish_incremental, W.PUBLISH_INCREMENTAL_SQL),
     "replace_by_load_date": (W.replace_by_load_date, W.REPLACE_BY_LOAD_DATE_SQL),
+    "card_mart_late_correction": (W.card_mart_late_correction, W.CARD_MART_LATE_CORRECTION_SQL),
     "run_log_append": (W.run_log_append, W.RUN_LOG_APPEND_SQL),
     "monitoring_summary": (W.monitoring_summary, W.MONITORING_SUMMARY_SQL),
     "monitoring_drift": (W.monitoring_drift, W.MONITORING_DRIFT_SQL),
