@@ -148,6 +148,14 @@ def test_repeated_lines_equal_brute_force(make_docs):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(make_docs(rows)).collect()} == expected
 
 
+def test_lines_of_odd_rows(make_docs):
+    long = "\n".join(prose(500 + i, 12) for i in range(3000))
+    rows = [(None, "a b c\nx", "g", 1), (3, "a b c\ny", "g", 1), (3, "a b c\ny", "g", 1), (5, None, None, None), (6, long, "g", 2), (7, long + "\nz", "g", 2)]
+    docs = make_docs(rows, "doc_id long, text string, gone string, of_id int")  # names that the operator uses too
+    found = Counter((r.doc_id, r.text, r.gone, r.of_id) for r in line_dedup.remove_repeated_lines(docs).collect())
+    assert found == Counter([(None, "x", "g", 1), (3, "a b c\ny", "g", 1), (3, "a b c\ny", "g", 1), (5, None, None, None), (6, long, "g", 2), (7, "z", "g", 2)])
+
+
 def test_empty_tables(make_docs):
     empty = make_docs([])
     assert drop_exact_duplicates(empty).count() == 0
