@@ -12,6 +12,7 @@ scored by one matrix product.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +29,9 @@ LENGTHS = (1, 2, 3)
 BUCKETS = 1 << 14
 BLOCK = 1 << 20
 BATCH = 256
-_OTHER = re.compile(r"[\W\d_]+")
+#: Signs for numbers such as ½ and ², which regular expressions take for letters.
+_NUMBERS = "".join(c for c in map(chr, range(128, sys.maxunicode)) if c.isalnum() and not c.isalpha())
+_OTHER = re.compile(rf"[\W\d_{_NUMBERS}]+")
 
 
 def ngrams_present(text: str | None) -> np.ndarray | None:

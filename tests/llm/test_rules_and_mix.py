@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from plain import prose, word_list
 
-from debitflow.llm import quality_rules
+from debitflow.llm import language_id, quality_rules
 from debitflow.llm.mixing import mix, take_mix
 from debitflow.llm.sharding import assign_shards, document_shards, lookup_table, write_shards
 
@@ -128,3 +128,7 @@ def test_shards_hold_whole_documents(spark, make_docs, odd_rows, sf0001, scratch
     assert all("/shard=shard-" in file for file in files)
     assert Counter(map(tuple, spark.read.parquet(*files).select(documents.columns).collect())) == Counter(map(tuple, documents.collect()))
     assert placed.count() == documents.count()
+
+
+def test_number_signs_are_no_letters():
+    assert [language_id.ngrams_present(text) is None for text in ("½ ²", "٣ Ⅷ ①", "", None, "½ a", "ж")] == [True] * 4 + [False] * 2
