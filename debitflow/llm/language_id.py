@@ -12,7 +12,6 @@ scored by one matrix product.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,9 +28,7 @@ LENGTHS = (1, 2, 3)
 BUCKETS = 1 << 14
 BLOCK = 1 << 20
 BATCH = 256
-#: Signs for numbers such as ½ and ², which regular expressions take for letters.
-_NUMBERS = "".join(c for c in map(chr, range(128, sys.maxunicode)) if c.isalnum() and not c.isalpha())
-_OTHER = re.compile(rf"[\W\d_{_NUMBERS}]+")
+_OTHER = re.compile(r"[\W\d_]+")
 
 
 def ngrams_present(text: str | None) -> np.ndarray | None:
@@ -39,8 +36,11 @@ def ngrams_present(text: str | None) -> np.ndarray | None:
 
     Everything between letters counts as one space.
     """
-    present = np.zeros(BUCKETS, bool)
     text = text or ""
+    # Signs such as ½ and ² count as word characters, but do not make a text.
+    if not any(map(str.isalpha, text)):
+        return None
+    present = np.zeros(BUCKETS, bool)
     for start in range(0, len(text), BLOCK):
         letters = _OTHER.sub(" ", text[max(0, start - 2) : start + BLOCK].lower())
         codes = np.frombuffer(letters.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
