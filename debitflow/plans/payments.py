@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debitflow.config import new_run_dir
 from debitflow.operators import payments as P
+from debitflow.operators import sessions
 from debitflow.sinks import keyed
 from debitflow.sources.tables import read_table
 
@@ -80,6 +81,12 @@ def payer_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.payer_daily_totals(accepted(spark, data_dir))
 
 
+def payer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's payments grouped into sessions without a long pause, to spot
+    bursts from many countries or addresses on one account."""
+    return sessions.payer_sessions(accepted(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the load and the reports.
 ACCEPTED_SQL = """
 SELECT transaction_id, user_id, timestamp, amount, currency, city, country, merchant_name,
@@ -169,3 +176,15 @@ u AS (SELECT pay_date, user_id, count(*) AS payments FROM a GROUP BY 1, 2),
 d AS (SELECT pay_date, count(*) AS n FROM a GROUP BY 1)
 SELECT u.pay_date, u.user_id, u.payments FROM u JOIN d USING (pay_date) WHERE u.payments >= 0.01 * d.n
 """
+
+PAYER_SESSIONS_SQL = f"""
+WITH known AS (SELECT * FROM ({ACCEPTED_SQL}) a WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN timestamp - lag(timestamp) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM known WINDOW w AS (PARTITION BY user_id ORDER BY timestamp)
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT user_id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS payments,
+       count(DISTINCT country) AS countries, count(DISTINCT ip_address) AS ip_addresses
+FROM numbered GROUP BY user_id, session
+"""

@@ -15,7 +15,7 @@ from debitflow.plans.card_mart import EXACT_LEVEL_SQL, MART_SQL
 from debitflow.plans.payments import ACCEPTED_SQL
 from debitflow.sinks import keyed, lake
 from debitflow.sources.tables import read_table, stream_table
-from debitflow.streaming import card_files, changes, payments
+from debitflow.streaming import archive, card_files, changes, live_totals, payments
 
 EXTRACTS = ("card_orders", "card_statuses", "card_transactions")
 
@@ -65,7 +65,33 @@ def card_mart_file_stream(spark: SparkSession, data_dir: str, run_dir: str | Non
     return lake.read_lake(spark, f"{root}/lake/debit_cards")
 
 
+def change_log_archive(spark: SparkSession, data_dir: str, run_dir: str | None = None, restarts: int = 1) -> DataFrame:
+    """Archive every raw change message in the lake, and report what the archive
+    holds per topic partition and arrival date."""
+    root = run_dir or new_run_dir(spark, "change-archive")
+    for _ in range(1 + restarts):
+        logs = (stream_table(spark, data_dir, name) for name in ("payment_changes", "payment_feed_changes"))
+        archive.archive_messages(next(logs).unionByName(next(logs)), root)
+    return archive.archive_report(archive.read_archive(spark, root))
+
+
+def payment_totals_live(spark: SparkSession, data_dir: str, run_dir: str | None = None, restarts: int = 1) -> DataFrame:
+    """Daily payment totals for dashboards, right while payments are changed or deleted."""
+    root = run_dir or new_run_dir(spark, "live-totals")
+    session = live_totals.with_rocksdb(spark)
+    for _ in range(1 + restarts):
+        live_totals.follow_payments(stream_table(session, data_dir, "payment_changes"), root)
+    return live_totals.read_totals(spark, root)
+
+
 # Reference SQL (DuckDB dialect) for the final state of the streams.
+CHANGE_LOG_ARCHIVE_SQL = """
+SELECT topic, part_no, CAST(arrived_at AS DATE) AS arrival_date, count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones, min(msg_offset) AS first_offset,
+       max(msg_offset) AS last_offset, CAST(coalesce(sum(strlen(value)), 0) AS BIGINT) AS value_bytes
+FROM (SELECT * FROM payment_changes UNION ALL BY NAME SELECT * FROM payment_feed_changes) m GROUP BY ALL
+"""
+
 PAYMENT_MINUTE_STREAM_SQL = f"""
 SELECT date_trunc('minute', timestamp) AS window_start, count(*) AS payments,
        CAST(sum(amount) AS DECIMAL(28,2)) AS amount_total

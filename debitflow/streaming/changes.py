@@ -63,7 +63,11 @@ def _write(df: DataFrame, path: str, places: dict[str, int]) -> None:
     )
 
 
-def _write_ring(df: DataFrame, path: str, batch_id: int, size: int, place: int) -> None:
+def write_ring(df: DataFrame, path: str, batch_id: int, size: int, place: int) -> None:
+    """Write a batch's rows to one of `size` places, over the batch that was there before.
+
+    A row with nothing but the batch number is added.
+    """
     # Rings of other sizes are kept apart, so a changed interval writes over nothing still needed.
     marker = df.sparkSession.createDataFrame([(batch_id,)], f"{BATCH} long")  # an entry without rows replaces too
     _write(df.withColumn(BATCH, F.lit(batch_id).cast("long")).unionByName(marker, allowMissingColumns=True), path, {"ring": size, "place": place % size})
@@ -96,10 +100,10 @@ def replica_batch(
         {BATCH: batch_id},
     )
     events = classified.where(F.col("kind") == "event").select(*EVENTS.fieldNames())
-    _write_ring(events, f"{root}/events", batch_id, 2 * snapshot_every, batch_id)
+    write_ring(events, f"{root}/events", batch_id, 2 * snapshot_every, batch_id)
     classified.unpersist()
     if batch_id % snapshot_every == 0:
-        _write_ring(state_at(spark, root, batch_id), f"{root}/snapshots", batch_id, 2, batch_id // snapshot_every)
+        write_ring(state_at(spark, root, batch_id), f"{root}/snapshots", batch_id, 2, batch_id // snapshot_every)
 
 
 def replica_stream(
