@@ -84,14 +84,15 @@ class PieceCounter(dict):
             self[word] = count
         return count
 
-    def __reduce__(self):
-        return _restore, (self.children, self.link, self.popped)
+    def tables(self) -> tuple[list[dict[str, int]], list[int], list[int]]:
+        """The automaton as plain lists, which workers can read without this package."""
+        return self.children, self.link, self.popped
 
-
-def _restore(children: list[dict[str, int]], link: list[int], popped: list[int]) -> PieceCounter:
-    counter = PieceCounter([])
-    counter.children, counter.link, counter.popped = children, link, popped
-    return counter
+    @classmethod
+    def from_tables(cls, tables: tuple[list[dict[str, int]], list[int], list[int]]) -> PieceCounter:
+        counter = cls([])
+        counter.children, counter.link, counter.popped = tables
+        return counter
 
 
 def read_pieces(path: str) -> list[str]:
@@ -109,10 +110,10 @@ def count_tokens(docs: DataFrame, pieces: list[str]) -> DataFrame:
     Words are separated by white space. A word that can't be cut into pieces is
     one unknown token. A NULL or empty text has no words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceCounter(pieces))  # as large as the vocabulary
+    shared = docs.sparkSession.sparkContext.broadcast(PieceCounter(pieces).tables())  # as large as the vocabulary
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = shared.value
+        counter = PieceCounter.from_tables(shared.value)
         for batch in batches:
             rows = []
             for text in batch.column("text"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import random
 
 import numpy as np
@@ -69,7 +70,17 @@ def test_piece_counts_equal_greedy_cutting(make_docs, odd_rows):
     known, found = set(pieces), token_counts.count_tokens(make_docs(odd_rows[:8] + odd_rows[10:]), pieces).collect()
     texts = [(row[1] or "").split() for row in odd_rows[:8] + odd_rows[10:]]
     counts = [[greedy(word, known) for word in words] for words in texts]
-    assert sorted(r.n_tokens for r in found) == sorted(sum(max(n, 1) for n in c) for c in counts)
+    ids = [row[0] for row in odd_rows[:8] + odd_rows[10:]]
+    expected = [(doc_id, len(c), sum(max(n, 1) for n in c), c.count(0)) for doc_id, c in zip(ids, counts, strict=True)]
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
+
+
+def test_piece_tables_need_no_package(make_docs):
+    # Workers without the package must be able to read what is broadcast to them.
+    tables = token_counts.PieceCounter(["▁a", "b"]).tables()
+    assert b"debitflow" not in pickle.dumps(tables)
+    assert token_counts.PieceCounter.from_tables(pickle.loads(pickle.dumps(tables)))["abb"] == 3
+    assert token_counts.count_tokens(make_docs([]), ["▁a"]).count() == 0
 
 
 def test_archives_round_trip(spark, tmp_path, monkeypatch):
