@@ -13,6 +13,8 @@ delivered millions of times never gathers in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,9 +63,15 @@ def split_feed(
     return accepted, rejected
 
 
-def accepted_payments(feed: DataFrame) -> DataFrame:
-    """Accepted rows of a load into an empty table."""
-    return split_feed(feed)[0]
+def accepted_payments(feed: DataFrame, columns: Sequence[str] = PAYMENT_COLUMNS) -> DataFrame:
+    """Accepted rows of a load into an empty table, with the given columns.
+
+    One scan and one shuffle of these columns: each task keeps the first valid row
+    that it has of a key.
+    """
+    valid = feed.where(reject_reason().isNull())
+    first = F.min_by(F.struct(*columns), "arrival_seq").alias("first")
+    return valid.groupBy("transaction_id").agg(first).select("first.*")
 
 
 def pay_date() -> F.Column:

@@ -19,8 +19,7 @@ def hourly_series(
     """Ids 0..n-1, each once per name, dated by the hour `id` hours before
     the start of the current hour."""
     # A zoneless literal built from text, so the session time zone plays no part.
-    now_ntz = F.lit(now.isoformat(sep=" ")).cast(T.TimestampNTZType())
-    hour = F.date_trunc("hour", now_ntz).cast(T.TimestampNTZType())
+    hour = F.lit(now.replace(minute=0, second=0, microsecond=0, tzinfo=None).isoformat(sep=" ")).cast(T.TimestampNTZType())
     ids = spark.range(n)
     return ids.select(
         F.col("id").cast("long").alias("id"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from debitflow.config import new_run_dir
 from debitflow.operators import payments as P
 from debitflow.operators import sessions
+from debitflow.schemas import PAYMENT_COLUMNS
 from debitflow.sinks import keyed
 from debitflow.sources.tables import read_table
 
@@ -16,9 +17,9 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_feed")
 
 
-def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments a load of the whole feed into an empty table accepts."""
-    return P.accepted_payments(feed(spark, data_dir))
+def accepted(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Payments that a load of the whole feed into an empty table accepts, with these columns or all."""
+    return P.accepted_payments(feed(spark, data_dir), columns or PAYMENT_COLUMNS)
 
 
 def _load(spark: SparkSession, data_dir: str, run_dir: str | None) -> str:
@@ -43,17 +44,17 @@ def payment_rejects(spark: SparkSession, data_dir: str, run_dir: str | None = No
 
 def payment_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily payments, amount and voucher use per currency."""
-    return P.daily_totals(accepted(spark, data_dir))
+    return P.daily_totals(accepted(spark, data_dir, "timestamp", "currency", "amount", "voucher_code"))
 
 
 def voucher_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of payments with a voucher per payment method."""
-    return P.voucher_usage(accepted(spark, data_dir))
+    return P.voucher_usage(accepted(spark, data_dir, "payment_method", "voucher_code"))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten merchants with the largest amount in each currency."""
-    return P.top_merchants(accepted(spark, data_dir))
+    return P.top_merchants(accepted(spark, data_dir, "currency", "merchant_name", "amount"))
 
 
 def payment_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,23 +69,23 @@ def payment_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct paying users per day."""
-    return P.approx_distinct_payers(accepted(spark, data_dir))
+    return P.approx_distinct_payers(accepted(spark, data_dir, "timestamp", "user_id"))
 
 
 def approx_heavy_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users making at least one percent of a day's payments."""
-    return P.heavy_payers(accepted(spark, data_dir))
+    return P.heavy_payers(accepted(spark, data_dir, "timestamp", "user_id"))
 
 
 def payer_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, day and currency: payments and amount, for user histories."""
-    return P.payer_daily_totals(accepted(spark, data_dir))
+    return P.payer_daily_totals(accepted(spark, data_dir, "user_id", "timestamp", "currency", "amount"))
 
 
 def payer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's payments grouped into sessions without a long pause, to spot
     bursts from many countries or addresses on one account."""
-    return sessions.payer_sessions(accepted(spark, data_dir))
+    return sessions.payer_sessions(accepted(spark, data_dir, "user_id", "timestamp", "country", "ip_address"))
 
 
 # Reference SQL (DuckDB dialect) for the load and the reports.

@@ -112,3 +112,16 @@ def test_one_large_day_is_spread_over_tasks(spark):
     sizes = [r[1] for r in cards.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 100_000 and max(sizes) <= 60_000
     assert cards.select("i").distinct().count() == 100_000
+
+
+def test_hourly_series_in_a_skipped_hour(spark):
+    from debitflow.operators.series import hourly_series
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "Europe/Berlin"):  # where 02:30 did not exist on that day
+            spark.conf.set("spark.sql.session.timeZone", other)
+            dates = [row.dt for row in hourly_series(spark, dt.datetime(2024, 3, 31, 2, 30), n=4, names=["a"]).orderBy("id").collect()]
+            assert dates == [dt.date(2024, 3, 31)] * 3 + [dt.date(2024, 3, 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -54,13 +54,22 @@ def test_top_merchants_limits_before_the_shuffle(spark, sf001):
 def test_keyed_load_matches_on_arrival_order(spark, sf001):
     import re
 
+    from debitflow.operators import payments as P
     from debitflow.plans import payments as PP
 
-    plan = _plan(PP.accepted(spark, sf001))
+    plan = _plan(P.split_feed(PP.feed(spark, sf001))[0])
     joins = re.findall(r"(?:BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
     assert joins and all("arrival_seq" in keys for keys in joins)
 
 
+def test_reports_read_the_feed_once(spark, sf001):
+    from debitflow.plans import payments as PP
+
+    for report in (PP.payment_daily_totals, PP.voucher_usage, PP.top_merchants, PP.payer_daily_totals):
+        plan = _plan(report(spark, sf001))
+        assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_heavy_payers_need_no_python_workers(spark, sf001):
     from debitflow.plans import payments as PP
 
