@@ -9,7 +9,7 @@ Texts are lower-cased (A-Z) and become sets of hashed four-word runs.
 2. Sets that agree in all bins of a band share a bucket. At the limit of 80%
    a pair shares none of the 32 buckets with a probability of 5 * 10**-8. Within a
    bucket, sets whose sketches are near are tied to one centre: a star of n - 1 edges
-   instead of all pairs.
+   instead of all pairs. Large buckets are searched in pieces first, then across them.
 3. Stars that touch form groups, and only there are complete sets compared. Most sets
    are linked to their group's centre; the few others are compared with everyone.
 
@@ -34,7 +34,7 @@ from debitflow.llm.words import mix64, run_hashes
 
 BINS = 256
 BANDS, ROWS = 32, 4
-#: Sets of one bucket that are compared with each other by their sketches.
+#: Sets of one bucket that one task compares with each other by their sketches at a time.
 BUCKET_BLOCK = 2048
 #: Word runs that one task searches at a time.
 GROUP_RUNS = 4_000_000
@@ -124,7 +124,10 @@ def _near_parts(sketches: np.ndarray, near_bits: int) -> np.ndarray:
 
 
 def _stars(sets: DataFrame, near_bits: int) -> DataFrame:
-    """Edges (a, b) from a centre to the near sets of its bucket."""
+    """Edges (a, b) from a centre to the near sets of its bucket, or of a piece of it.
+
+    A row without b names a bucket; one that was searched in pieces is named several times.
+    """
     # Each bucket is ordered by another part of the sketches, so large ones are cut in different places.
     words = [F.get("sketch", F.pmod(F.col("band") + i, F.lit(4))).alias(f"s{i}") for i in range(4)]
     entries = sets.select("set_key", "sketch", F.posexplode("buckets").alias("band", "bucket")).select("bucket", "set_key", *words)
@@ -150,15 +153,52 @@ def _edges(entries: np.ndarray, near_bits: int) -> pa.RecordBatch:
     sizes = np.diff(np.append(starts, len(entries)))
     centre = np.repeat(starts, sizes)
     far = np.bitwise_count((sketches ^ sketches[centre]).view(np.uint64)).sum(axis=1) > near_bits
+    # The first and the last bucket may go on elsewhere.
+    named = list(np.unique(bucket[[0, -1]])) if len(entries) else []
     # Where some sets are far from the first, others may connect them or form stars of their own.
     for start in np.unique(centre[far]):
         end = start + sizes[np.searchsorted(starts, start)]
+        if end - start > BUCKET_BLOCK:
+            named += [bucket[start]] * 2
         for at in range(start, end, BUCKET_BLOCK):
             block = slice(at, min(end, at + BUCKET_BLOCK))
             centre[block] = at + _near_parts(sketches[block], near_bits)
     pairs = np.stack((keys[centre], keys), axis=1)
     pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy())], names=["a", "b"])
+    ends = pa.array([*pairs[:, 1].tolist(), *[None] * len(named)], pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(np.append(pairs[:, 0], np.array(named, np.int64))), ends], names=["a", "b"])
+
+
+def _near(one: str, other: str, near_bits: int) -> Column:
+    """Whether two sketches are near."""
+    return sum(F.bit_count(F.get(one, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(BINS // 64)) <= near_bits
+
+
+def near_groups(sets: DataFrame, near_bits: int) -> DataFrame:
+    """(node, component) for all sets that near sets of shared buckets connect."""
+    found = _stars(sets, near_bits).checkpoint()
+    edges = found.where("b is not null")
+    cut = found.where("b is null").groupBy(F.col("a").alias("bucket")).count().where("count > 1").select("bucket").checkpoint()
+    if cut.isEmpty():
+        return components(edges)
+    entries = sets.select("set_key", "sketch", F.explode("buckets").alias("bucket")).join(broadcast_if_small(cut), "bucket").checkpoint()
+    # The pieces of a bucket are tied through one centre, as far as their sets are near it.
+    centres = entries.groupBy("bucket").agg(F.min(F.struct("set_key", "sketch")).alias("centre"), F.ceil(F.count("*") / BUCKET_BLOCK).alias("blocks")).checkpoint()
+    placed = entries.join(broadcast_if_small(centres), "bucket")
+    edges = edges.union(placed.where(_near("sketch", "centre.sketch", near_bits)).select("centre.set_key", "set_key"))
+    groups = components(edges)
+    # Whoever is not in the largest part of the bucket then is compared with everyone in it, block by block.
+    parted = placed.join(groups, F.col("set_key") == F.col("node"), "left").select("bucket", "blocks", "set_key", "sketch", F.coalesce("component", "set_key").alias("part"))
+    parted = parted.checkpoint()
+    parts = parted.groupBy("bucket", "part").count().groupBy("bucket").agg(F.max_by("part", F.struct("count", "part")).alias("largest")).checkpoint()
+    block = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
+    guests = parted.join(broadcast_if_small(parts), "bucket").where("part <> largest").withColumn("block", _blocks(block, F.lit(True))).alias("guest")
+    hosts = parted.withColumn("block", block).alias("host")
+    same_block = (F.col("guest.bucket") == F.col("host.bucket")) & (F.col("guest.block") == F.col("host.block"))
+    apart = F.col("guest.part") != F.col("host.part")
+    across = guests.join(hosts, same_block & apart & _near("guest.sketch", "host.sketch", near_bits)).select(F.col("guest.part").alias("a"), F.col("host.part").alias("b"))
+    across = across.distinct().checkpoint()
+    return groups if across.isEmpty() else components(edges.union(across))
 
 
 def linked_parts(sets: list[np.ndarray], part: np.ndarray, percent: int) -> np.ndarray:
@@ -272,7 +312,7 @@ def minhash_duplicates(docs: DataFrame, percent: int = 80, words: int = 4) -> Da
     rows = _features(docs, words).checkpoint()
     one = F.min(F.struct("text_key", "doc_id", "n_runs", "buckets", "sketch")).alias("one")
     sets = rows.where("n_runs > 0").groupBy("set_key").agg(one).select("set_key", "one.*").checkpoint()
-    groups = components(_stars(sets, _near_bits(percent)))
+    groups = near_groups(sets, _near_bits(percent))
     places = sets.select("set_key", "n_runs", F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_text"))
     joined = _links(docs, places, groups, words, percent)
     labelled = rows.join(joined, rows.set_key == joined.node, "left").select(

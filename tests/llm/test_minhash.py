@@ -58,5 +58,16 @@ def test_bins_agree_as_often_as_sets_overlap():
         assert max(near) < minhash._near_bits(80)
 
 
+def test_near_sets_of_a_large_bucket_meet_wherever_they_sort(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BUCKET_BLOCK", 8)
+    sketches = np.random.default_rng(5).integers(-(2**63), 2**63, (60, 4))
+    # Two bits apart, but at opposite ends of the order by sketch, and only in this bucket together.
+    twins = np.concatenate((sketches, sketches ^ np.array([-(2**63), 0, 0, 1])))
+    rows = [(key, [int(word) for word in sketch], [77]) for key, sketch in enumerate(twins)]
+    sets = spark.createDataFrame(rows, "set_key long, sketch array<long>, buckets array<long>")
+    found = {r.node: r.component for r in minhash.near_groups(sets, 40).collect()}
+    assert found == {key: key % 60 for key in range(120)}
+
+
 def test_empty_table(make_docs):
     assert minhash.minhash_duplicates(make_docs([])).count() == 0
