@@ -82,7 +82,8 @@ def generate_statuses(cards: DataFrame, days: DataFrame, seed: int) -> DataFrame
         (F.lit(1) + F.pmod(draw(seed, "parent", ids), F.col("rows"))).alias("parent"),
     )
     parents = cards.select("load_date", F.col("i").alias("parent"), F.col("card_num").alias("parent_num"))
-    joined = picks.join(parents, ["load_date", "parent"], "left")
+    # The cards grow from a few counts per day, so Spark takes them for small; they must not be broadcast.
+    joined = picks.join(parents.hint("merge"), ["load_date", "parent"], "left")
     fresh = digits(seed, "fresh_num", ids)
     card_num = F.when(F.col("issued"), F.col("parent_num")).otherwise(fresh)
     return joined.select(

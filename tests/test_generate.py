@@ -114,6 +114,13 @@ def test_one_large_day_is_spread_over_tasks(spark):
     assert cards.select("i").distinct().count() == 100_000
 
 
+def test_cards_are_not_broadcast_to_statuses(spark, sf0001):
+    days = read_table(spark, sf0001, "card_orders").groupBy("load_date").agg(F.count("*").alias("rows"))
+    statuses = G.generate_statuses(G.generate_cards(days, 3), days, 3)
+    plan = statuses._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_hourly_series_in_a_skipped_hour(spark):
     from debitflow.operators.series import hourly_series
 
