@@ -148,6 +148,23 @@ def test_repeated_lines_equal_brute_force(make_docs):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(make_docs(rows)).collect()} == expected
 
 
+def test_repeated_lines_with_common_runs_and_many_copies(make_docs, monkeypatch):
+    draw, passage = random.Random(5), prose(9, 12)
+    lines = edited_copies(20, 30, 6) + edited_copies(10, 9, 7) + [f"{prose(200 + i, 12)} {passage}" for i in range(12)]
+    docs = make_docs([(i, "\n".join(draw.choices(lines, k=5)), "en", "a") for i in range(40)])
+    expected = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    monkeypatch.setattr(line_dedup, "COMMON", 2)  # runs are ordered by rarity
+    monkeypatch.setattr(line_dedup, "COPIED", 0)  # copies are not left out beforehand
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == expected
+
+
+def test_different_lines_take_little_storage(make_docs, monkeypatch, tmp_path):
+    texts = ["\n".join(prose(1000 + 10 * i + k, 200, 10**6) for k in range(10)) for i in range(100)]
+    monkeypatch.setattr(line_dedup, "new_run_dir", lambda *_: str(tmp_path / "run"))
+    assert line_dedup.later_matches(make_docs([(i, text, "en", "a") for i, text in enumerate(texts)])).count() == 0
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < sum(map(len, texts)) / 4
+
+
 def test_lines_of_odd_rows(make_docs):
     long = "\n".join(prose(500 + i, 12) for i in range(3000))
     rows = [(None, "a b c\nx", "g", 1), (3, "a b c\ny", "g", 1), (3, "a b c\ny", "g", 1), (5, None, None, None), (6, long, "g", 2), (7, long + "\nz", "g", 2)]
