@@ -165,6 +165,14 @@ def test_different_lines_take_little_storage(make_docs, monkeypatch, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < sum(map(len, texts)) / 4
 
 
+def test_lines_that_share_a_phrase_take_little_storage(make_docs, monkeypatch, tmp_path):
+    lines = [f"{prose(5000 + i, 193, 10**6)} {prose(7000 + i // 2, 7, 10**6)}" for i in range(1000)]  # three runs in common
+    rows = [(i, "\n".join(lines[i::100]), "en", "a") for i in range(100)]
+    monkeypatch.setattr(line_dedup, "new_run_dir", lambda *_: str(tmp_path / "run"))
+    assert line_dedup.later_matches(make_docs(rows)).count() == 0
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < sum(map(len, lines)) / 4
+
+
 def test_lines_of_odd_rows(make_docs):
     long = "\n".join(prose(500 + i, 12) for i in range(3000))
     rows = [(None, "a b c\nx", "g", 1), (3, "a b c\ny", "g", 1), (3, "a b c\ny", "g", 1), (5, None, None, None), (6, long, "g", 2), (7, long + "\nz", "g", 2)]
